@@ -28,8 +28,14 @@ def build_customer_record(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_record_table(spark: SparkSession, root: str) -> DataFrame:
-    """The published customer record, built first if this run has not published it yet."""
-    return build_customer_record(spark, root)
+    """The customer record as model input, materialised once in the shared checkpoint folder.
+
+    Reliable checkpoint files are never overwritten by another job, so frames
+    derived from them stay readable however jobs interleave.
+    """
+    lake = Lake(spark, root)
+    lake.checkpoint_dir()
+    return record_from_feeds(lake, report_year(spark)).checkpoint(eager=True)
 
 
 def customer_pledge_months(spark: SparkSession, root: str) -> DataFrame:

@@ -78,15 +78,17 @@ def _one_row(df: DataFrame, aggs: list[F.Column]) -> dict:
     return df.agg(*aggs).first().asDict()
 
 
-def centered_features(features: DataFrame, cols: Sequence[str] = SEG7) -> DataFrame:
+def centered_features(features: DataFrame, cols: Sequence[str] = SEG7,
+                      passthrough: Sequence[str] = ()) -> DataFrame:
     """Each feature minus its mean over all rows (not scaled)."""
     means = _one_row(features, [F.avg(c).alias(c) for c in cols])
     return features.select(
-        "customer_id", *[(F.col(c) - F.lit(means[c] or 0.0)).alias(c) for c in cols]
+        "customer_id", *[(F.col(c) - F.lit(means[c] or 0.0)).alias(c) for c in cols], *passthrough
     )
 
 
-def scaled_features(features: DataFrame, cols: Sequence[str] = SEG6) -> DataFrame:
+def scaled_features(features: DataFrame, cols: Sequence[str] = SEG6,
+                    passthrough: Sequence[str] = ()) -> DataFrame:
     """Each feature divided by its sample standard deviation (not centred); constant gives 0."""
     sds = _one_row(features, [F.stddev_samp(c).alias(c) for c in cols])
 
@@ -94,7 +96,16 @@ def scaled_features(features: DataFrame, cols: Sequence[str] = SEG6) -> DataFram
         sd = sds[c]
         return (F.col(c) / F.lit(sd)) if sd else F.lit(0.0)
 
-    return features.select("customer_id", *[scale(c).cast("double").alias(c) for c in cols])
+    return features.select("customer_id", *[scale(c).cast("double").alias(c) for c in cols], *passthrough)
+
+
+RAW_PREFIX = "raw__"
+
+
+def with_raw_copies(features: DataFrame, cols: Sequence[str] = SEG7) -> tuple[DataFrame, list[str]]:
+    """Keep a copy of the raw features next to transformed ones (for raw-space metrics)."""
+    raw = [f"{RAW_PREFIX}{c}" for c in cols]
+    return features.withColumns({r: F.col(c) for r, c in zip(raw, cols)}), raw
 
 
 def l1_normalized(features: DataFrame, cols: Sequence[str] = SEG7) -> DataFrame:
