@@ -164,16 +164,43 @@ def customer_record(
     transactions, tenure, pledges or a parties row is absent. Repeated
     dimension or parties rows multiply.
     """
-    bridge = W.bridge_customer_account(party_accounts)
-    months = W.fact_account_month(account_history)
-    balances = customer_current_balances(accounts, bridge, W.fact_balance(positions))
+    return record_from_tables(
+        dim_customer=W.dim_customer(contacts, party_names, parties, as_of_year=as_of_year),
+        bridge=W.bridge_customer_account(party_accounts),
+        fact_account_month=W.fact_account_month(account_history),
+        fact_balance=W.fact_balance(positions),
+        fact_transaction=W.fact_transaction(operations),
+        fact_interaction=W.fact_interaction(interactions, contacts),
+        accounts=accounts,
+        parties=parties,
+        as_of_year=as_of_year,
+    )
+
+
+def record_from_tables(
+    *,
+    dim_customer: DataFrame,
+    bridge: DataFrame,
+    fact_account_month: DataFrame,
+    fact_balance: DataFrame,
+    fact_transaction: DataFrame,
+    fact_interaction: DataFrame,
+    accounts: DataFrame,
+    parties: DataFrame,
+    as_of_year: int,
+) -> DataFrame:
+    """The customer record from warehouse tables plus the accounts and parties feeds.
+
+    All parts are customer-grain aggregates hash-partitioned on customer_id, so the
+    six joins need no further exchange of the large inputs.
+    """
     parts = [
-        balances,
-        W.dim_customer(contacts, party_names, parties, as_of_year=as_of_year),
-        customer_interactions(W.fact_interaction(interactions, contacts)),
-        customer_transactions(bridge, W.fact_transaction(operations)),
-        customer_tenure(bridge, months, as_of_year=as_of_year),
-        customer_pledges(bridge, months),
+        customer_current_balances(accounts, bridge, fact_balance),
+        dim_customer,
+        customer_interactions(fact_interaction),
+        customer_transactions(bridge, fact_transaction),
+        customer_tenure(bridge, fact_account_month, as_of_year=as_of_year),
+        customer_pledges(bridge, fact_account_month),
         credit_labels(parties),
     ]
     return assemble_record(join_on_key(parts, "customer_id"))
@@ -329,3 +356,8 @@ CUSTOMER_TENURE_PRODUCTS_SQL = "WITH " + _FEATURE_CTES + " SELECT * FROM tenure"
 CUSTOMER_TRANSACTION_COUNTS_SQL = "WITH " + _FEATURE_CTES + " SELECT * FROM transactions"
 CUSTOMER_INTERACTION_COUNTS_SQL = "WITH " + _FEATURE_CTES + " SELECT * FROM interaction_counts"
 CUSTOMER_CREDIT_LABELS_SQL = "WITH " + _FEATURE_CTES + " SELECT * FROM credit"
+
+LATEST_BALANCES_SQL = (
+    "WITH " + ",".join([W.FACT_BALANCE_CTE_SQL, LATEST_BALANCE_CTE_SQL])
+    + " SELECT account_id, date_key, securities_value, cash_value FROM latest_balance"
+)

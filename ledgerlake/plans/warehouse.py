@@ -334,3 +334,11 @@ FACT_ACCOUNT_MONTH_SQL = "WITH " + FACT_ACCOUNT_MONTH_CTE_SQL + " SELECT * FROM
 FACT_BALANCE_SQL = "WITH " + FACT_BALANCE_CTE_SQL + " SELECT * FROM fact_balance"
 FACT_TRANSACTION_SQL = "WITH " + FACT_TRANSACTION_CTE_SQL + " SELECT * FROM fact_transaction"
 FACT_INTERACTION_SQL = "WITH " + FACT_INTERACTION_CTE_SQL + " SELECT * FROM fact_interaction"
+
+FACT_TRANSACTION_BY_MONTH_SQL = (
+    "WITH " + FACT_TRANSACTION_CTE_SQL + " SELECT *, substr(date_key, 1, 6) AS month FROM fact_transaction"
+)
+DAILY_INTERACTIONS_SQL = (
+    "WITH " + FACT_INTERACTION_CTE_SQL
+    + " SELECT activity_code, date_key, count(*)::BIGINT AS interactions FROM fact_interaction GROUP BY 1, 2"
+)
