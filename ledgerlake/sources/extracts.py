@@ -25,11 +25,15 @@ WRITE_OPTIONS = {
     "emptyValue": '""',
 }
 
+# Reading: an unquoted empty field is SQL null and a quoted "" an empty string. The
+# null marker is set to a character that does not occur in text, so that Spark does
+# not also turn the empty string into null.
 READ_OPTIONS = {
     **EXTRACT_OPTIONS,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
+    "nullValue": "\u0000",
     "emptyValue": "",
 }
 
