@@ -9,7 +9,8 @@ to the number of vertices.
 Parallel edges are collapsed into one weighted edge, edges are partitioned by
 source once and kept, only active vertices send, and lineage is cut with a
 reliable checkpoint every few rounds so a lost executor recomputes at most
-those rounds.
+those rounds. Once nothing is sent a round changes nothing, so several rounds
+run per Spark job and convergence is checked once per group of rounds.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ def pagerank(
     tol: float = 1e-4,
     reset: float = 0.15,
     max_iter: int | None = None,
-    checkpoint_every: int = 5,
+    rounds_per_check: int = 4,
     vertex: str = "id",
     src: str = "src",
     dst: str = "dst",
@@ -58,26 +59,29 @@ def pagerank(
         .checkpoint(eager=True)
     )
     rounds = 0
-    while max_iter is None or rounds < max_iter:
-        active = state.filter((F.col("_delta") > tol) & F.col("_sends")).select(
-            F.col("_id").alias("_src"), "_delta"
-        )
-        if active.isEmpty():
-            break
-        received = (
-            weighted.join(active, "_src")
-            .groupBy("_dst")
-            .agg(F.sum(F.col("_delta") * F.col("_w")).alias("_recv"))
-        )
-        step = F.lit(damping) * F.coalesce(F.col("_recv"), F.lit(0.0))
-        state = state.join(received, state["_id"] == received["_dst"], "left").select(
-            "_id", (F.col("_rank") + step).alias("_rank"), step.alias("_delta"), "_sends"
-        )
-        rounds += 1
-        if rounds % checkpoint_every == 0:
-            state = state.checkpoint(eager=True)
-        else:
-            state = state.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def active(frame: DataFrame) -> DataFrame:
+        return frame.filter((F.col("_delta") > tol) & F.col("_sends")).select(F.col("_id").alias("_src"), "_delta")
+
+    while (max_iter is None or rounds < max_iter) and not active(state).isEmpty():
+        group = rounds_per_check if max_iter is None else min(rounds_per_check, max_iter - rounds)
+        cached = []
+        for _ in range(group):
+            received = (
+                weighted.join(active(state), "_src")
+                .groupBy("_dst")
+                .agg(F.sum(F.col("_delta") * F.col("_w")).alias("_recv"))
+            )
+            step = F.lit(damping) * F.coalesce(F.col("_recv"), F.lit(0.0))
+            # Caching each round keeps the plan linear: the next round reads a cached leaf.
+            state = state.join(received, state["_id"] == received["_dst"], "left").select(
+                "_id", (F.col("_rank") + step).alias("_rank"), step.alias("_delta"), "_sends"
+            ).persist(StorageLevel.MEMORY_AND_DISK)
+            cached.append(state)
+            rounds += 1
+        state = state.checkpoint(eager=True)
+        for frame in cached:
+            frame.unpersist()
     state = state.checkpoint(eager=True)
     weighted.unpersist()
     totals = state.agg(F.count(F.lit(1)).alias("n"), F.sum("_rank").alias("s")).first()
