@@ -33,6 +33,17 @@ def attribute_to_customers(per_account: DataFrame, bridge: DataFrame) -> DataFra
     return per_account.join(link_counts(bridge), "account_id")
 
 
+def summarize_by(df: DataFrame, keys: Sequence[str], measures: Mapping[str, tuple[str, str | None]]) -> DataFrame:
+    """Grouped aggregates: ``{out: (function, column)}`` with function in sum, min, max,
+    count (non-null values of the column) or rows (``count(*)``). Partial aggregates
+    merge map-side, so a hot key costs one row per task before the shuffle."""
+    fns = {"sum": F.sum, "min": F.min, "max": F.max, "count": F.count, "avg": F.avg}
+    aggs = []
+    for out, (fn, column) in measures.items():
+        aggs.append((F.count(F.lit(1)) if fn == "rows" else fns[fn](column)).alias(out))
+    return df.groupBy(*keys).agg(*aggs)
+
+
 def distinct_members(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Whole-row de-duplication of a projection."""
     return df.select(*cols).distinct()
