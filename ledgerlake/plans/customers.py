@@ -229,7 +229,7 @@ def assemble_record(joined: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over views named after the feeds.
+# Equivalent SQL (DuckDB) over views named after the feeds; the tests compare the builders with it.
 
 LATEST_BALANCE_CTE_SQL = """
 fb_ranked AS (

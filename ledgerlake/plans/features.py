@@ -131,7 +131,7 @@ def spearman_correlations(record: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over views named after the feeds.
+# Equivalent SQL (DuckDB) over views named after the feeds; the tests compare the builders with it.
 
 _RECORD = "WITH " + CU.record_ctes_sql(2020)
 

@@ -190,7 +190,7 @@ def customer_profile_stats(record: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over views named after the feeds.
+# Equivalent SQL (DuckDB) over views named after the feeds; the tests compare the builders with it.
 
 CUSTOMER_MONTHLY_OPERATIONS_SQL = "WITH " + ",".join([W.BRIDGE_CTE_SQL, W.FACT_TRANSACTION_CTE_SQL]) + """
 SELECT b.customer_id, substr(t.date_key, 1, 6) AS month, count(*)::BIGINT AS operations,

@@ -198,7 +198,7 @@ def fact_interaction(interactions: DataFrame, contacts: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over views named after the feeds.
+# Equivalent SQL (DuckDB) over views named after the feeds; the tests compare the builders with it.
 
 def _day_key_sql(c: str) -> str:
     return f"replace(split_part(lower({c}), ' ', 1), '-', '')"
