@@ -177,6 +177,84 @@ def customer_record(
     )
 
 
+def account_features(
+    accounts: DataFrame,
+    fact_balance: DataFrame,
+    fact_account_month: DataFrame,
+    fact_transaction: DataFrame,
+    *,
+    as_of_year: int,
+) -> DataFrame:
+    """Every account-level input of the record, one row per account.
+
+    Each part is an aggregate hash-partitioned on account_id, so the outer joins
+    between them move no data. Columns are null where the account lacks that part.
+    The first month comes from a two-level aggregation (per account and month, then
+    per account) instead of a window, so no account's history is sorted in one task.
+    """
+    acc = (
+        accounts.select(F.col("account_code").alias("account_id"), F.col("is_open").try_cast("int").alias("is_open"))
+        .groupBy("account_id")
+        .agg(F.count(F.lit(1)).alias("_acc_rows"), F.sum("is_open").alias("_open"))
+    )
+    bal = (
+        latest_balances(fact_balance)
+        .groupBy("account_id")
+        .agg(
+            F.count(F.lit(1)).alias("_bal_rows"),
+            F.sum("securities_value").alias("_sec"),
+            F.sum("cash_value").alias("_cash"),
+        )
+    )
+    balance_part = acc.join(bal, "account_id").select(
+        "account_id",
+        (F.col("_open") * F.col("_bal_rows")).alias("_open_w"),
+        (F.col("_sec") * F.col("_acc_rows").cast("decimal(20,0)")).alias("_sec_w"),
+        (F.col("_cash") * F.col("_acc_rows").cast("decimal(20,0)")).alias("_cash_w"),
+        F.lit(1).alias("_has_balance"),
+    )
+    month_part = (
+        fact_account_month.groupBy("account_id", "date_key")
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum("is_pledged").alias("_p"))
+        .groupBy("account_id")
+        .agg(
+            F.min("date_key").alias("_first_key"),
+            F.min_by("_n", "date_key").alias("_first_rows"),
+            F.sum("_p").alias("_pledged"),
+        )
+        .select("account_id", "_first_rows", "_pledged", C.years_since("_first_key", as_of_year).alias("_years"))
+    )
+    ops_part = (
+        fact_transaction.filter(F.col("quantity").isNotNull())
+        .groupBy("account_id")
+        .agg(F.count(F.lit(1)).alias("_ops"))
+    )
+    return balance_part.join(month_part, "account_id", "full").join(ops_part, "account_id", "full")
+
+
+def customer_features(account_part: DataFrame, bridge: DataFrame) -> DataFrame:
+    """Balances, pledges, tenure and transactions per customer from one bridge join.
+
+    ``_has_*`` flags tell whether the customer had any joined row for that part, which
+    is what an inner join of that part alone would require.
+    """
+    held = attribute_to_customers(account_part, bridge)
+    links = F.col("_links")
+    dec_links = links.cast("decimal(20,0)")
+    return held.groupBy("customer_id").agg(
+        F.sum(F.col("_open_w") * links).cast("bigint").alias("open_count"),
+        F.sum(F.col("_sec_w") * dec_links).cast(C.MONEY_SUM).alias("securities_balance"),
+        F.sum(F.col("_cash_w") * dec_links).cast(C.MONEY_SUM).alias("cash_balance"),
+        F.max("_has_balance").isNotNull().alias("_has_balance"),
+        F.sum(F.col("_pledged") * links).cast("bigint").alias("pledge_months"),
+        F.max("_years").cast("int").alias("tenure_years"),
+        F.sum(F.col("_first_rows") * links).cast("bigint").alias("product_count"),
+        (F.count("_first_rows") > 0).alias("_has_months"),
+        F.sum(F.col("_ops") * links).cast("bigint").alias("transaction_count"),
+        (F.count("_ops") > 0).alias("_has_ops"),
+    )
+
+
 def record_from_tables(
     *,
     dim_customer: DataFrame,
@@ -191,18 +269,17 @@ def record_from_tables(
 ) -> DataFrame:
     """The customer record from warehouse tables plus the accounts and parties feeds.
 
-    All parts are customer-grain aggregates hash-partitioned on customer_id, so the
-    six joins need no further exchange of the large inputs.
+    Account-level parts meet the bridge once and are grouped per customer once; the
+    customer-grain parts are then joined on customer_id.
     """
-    parts = [
-        customer_current_balances(accounts, bridge, fact_balance),
-        dim_customer,
-        customer_interactions(fact_interaction),
-        customer_transactions(bridge, fact_transaction),
-        customer_tenure(bridge, fact_account_month, as_of_year=as_of_year),
-        customer_pledges(bridge, fact_account_month),
-        credit_labels(parties),
-    ]
+    per_account = account_features(accounts, fact_balance, fact_account_month, fact_transaction,
+                                   as_of_year=as_of_year)
+    features = (
+        customer_features(per_account, bridge)
+        .filter(F.col("_has_balance") & F.col("_has_months") & F.col("_has_ops"))
+        .drop("_has_balance", "_has_months", "_has_ops")
+    )
+    parts = [features, dim_customer, customer_interactions(fact_interaction), credit_labels(parties)]
     return assemble_record(join_on_key(parts, "customer_id"))
 
 
