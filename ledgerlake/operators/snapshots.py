@@ -1,12 +1,15 @@
 """Latest and earliest snapshot per key.
 
-All rows tied on the chosen date are kept (``rank``, not ``row_number``), so
-repeated snapshot rows keep their multiplicity.
+All rows tied on the chosen date are kept, so repeated snapshot rows keep
+their multiplicity. The best date per key comes from an aggregation (partial
+aggregates merge map-side, whatever the rows per key) and rows are matched back
+on (key, date): a key holding a large share of the rows is split across tasks
+by adaptive skew handling instead of being sorted in a single task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import columns as C
@@ -20,18 +23,21 @@ def day_order(date_key: str) -> Column:
     )
 
 
+def _rows_at_best(df: DataFrame, key: str, order: Column, best) -> DataFrame:
+    ordered = df.withColumn("_order", order)
+    chosen = ordered.groupBy(key).agg(best("_order").alias("_best")).withColumnRenamed(key, "_key")
+    # Null keys form one group, as in a grouping; the null-safe match keeps them.
+    matched = ordered.join(
+        chosen, ordered[key].eqNullSafe(chosen["_key"]) & (ordered["_order"] == chosen["_best"])
+    )
+    return matched.select(*[ordered[c] for c in df.columns])
+
+
 def latest_snapshot(df: DataFrame, key: str, date_key: str) -> DataFrame:
     """Rows at each key's greatest valid date key; undated rows only when no valid date exists."""
-    w = Window.partitionBy(key).orderBy(day_order(date_key).desc())
-    return df.withColumn("_rank", F.rank().over(w)).filter(F.col("_rank") == 1).drop("_rank")
+    return _rows_at_best(df, key, day_order(date_key), F.max)
 
 
 def earliest_snapshot(df: DataFrame, key: str, date_key: str) -> DataFrame:
     """Rows at each key's least date key (plain text order); null dates never match."""
-    w = Window.partitionBy(key).orderBy(F.col(date_key).asc())
-    return (
-        df.filter(F.col(date_key).isNotNull())
-        .withColumn("_rank", F.rank().over(w))
-        .filter(F.col("_rank") == 1)
-        .drop("_rank")
-    )
+    return _rows_at_best(df.filter(F.col(date_key).isNotNull()), key, F.col(date_key), F.min)

@@ -55,20 +55,27 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(jpath)]
 
 
+def _version_numbers(spark: SparkSession, path: str) -> list[int]:
+    return sorted(
+        int(name[len(VERSION_PREFIX):]) for name in list_children(spark, path) if name.startswith(VERSION_PREFIX)
+    )
+
+
+def _committed(spark: SparkSession, path: str, version: int) -> bool:
+    return path_exists(spark, f"{path}/{VERSION_PREFIX}{version}/_SUCCESS")
+
+
 def committed_versions(spark: SparkSession, path: str) -> list[int]:
     """Versions of a versioned table whose write completed (a ``_SUCCESS`` marker exists)."""
-    versions = []
-    for name in list_children(spark, path):
-        if name.startswith(VERSION_PREFIX):
-            number = int(name[len(VERSION_PREFIX):])
-            if path_exists(spark, f"{path}/{name}/_SUCCESS"):
-                versions.append(number)
-    return sorted(versions)
+    return [v for v in _version_numbers(spark, path) if _committed(spark, path, v)]
 
 
 def latest_version(spark: SparkSession, path: str, below: int | None = None) -> int | None:
-    versions = [v for v in committed_versions(spark, path) if below is None or v < below]
-    return versions[-1] if versions else None
+    """The newest committed version (below ``below``); one listing, markers checked newest first."""
+    for v in reversed(_version_numbers(spark, path)):
+        if (below is None or v < below) and _committed(spark, path, v):
+            return v
+    return None
 
 
 def write_version(df: DataFrame, path: str, version: int) -> None:

@@ -48,3 +48,15 @@ def test_correlations(spark):
     assert s[("x", "z")] == pytest.approx(1.0)
     assert s[("z", "y")] == pytest.approx(s[("x", "y")])
     assert s[("x", "y")] == pytest.approx(pdf.x.rank().corr(pdf.y.rank()))
+
+
+def test_snapshots_keep_ties_and_rank_undated_last(spark):
+    from ledgerlake.operators.snapshots import earliest_snapshot, latest_snapshot
+
+    df = spark.createDataFrame(
+        [(None, "20200101", 1), (None, "20200101", 2), (None, "20190101", 3), ("a", "null", 4),
+         ("a", "null", 5), ("b", "null", 6), ("b", "20180101", 7)],
+        "k string, d string, v int",
+    )
+    assert sorted(r.v for r in latest_snapshot(df, "k", "d").collect()) == [1, 2, 4, 5, 7]
+    assert sorted(r.v for r in earliest_snapshot(df, "k", "d").collect()) == [3, 4, 5, 7]
