@@ -74,6 +74,12 @@ def approx_balance_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return R.approx_balance_quantiles(balances)
 
 
+def customer_activity_recency(spark: SparkSession, root: str) -> DataFrame:
+    """Recency, frequency and volume of each customer's operations in the report year."""
+    lake = Lake(spark, root)
+    return R.customer_activity_recency(_bridge(lake), _transactions(lake), as_of_year=report_year(spark))
+
+
 def customer_profile_stats(spark: SparkSession, root: str) -> DataFrame:
     return R.customer_profile_stats(customer_record_table(spark, root))
 

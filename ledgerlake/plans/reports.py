@@ -184,6 +184,39 @@ def approx_balance_quantiles(balances: DataFrame, quantiles=QUANTILES, accuracy:
     return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
+def customer_activity_recency(bridge: DataFrame, fact_transaction: DataFrame, *, as_of_year: int) -> DataFrame:
+    """Per customer: last operation day up to the year's end, days since it, and the number
+    and absolute gross volume of operations in the as-of year (through every bridge row).
+
+    A recency, frequency and volume profile for churn monitoring; operations without a
+    valid day or after the as-of year are left out.
+    """
+    year_end = f"{int(as_of_year)}1231"
+    year_start = f"{int(as_of_year)}0101"
+    dated = fact_transaction.filter(C.is_day_key("date_key") & (F.col("date_key") <= F.lit(year_end)))
+    in_year = F.col("date_key") >= F.lit(year_start)
+    per_account = dated.groupBy("account_id").agg(
+        F.max("date_key").alias("_last"),
+        F.count(F.when(in_year, F.lit(1))).alias("_ops"),
+        F.sum(F.when(in_year, F.abs("gross_amount"))).alias("_volume"),
+    )
+    day = F.to_date(F.lit(f"{int(as_of_year)}-12-31"))
+    return (
+        attribute_to_customers(per_account, bridge)
+        .groupBy("customer_id")
+        .agg(
+            F.max("_last").alias("last_operation_key"),
+            _weighted_sum("_ops", "bigint").alias("operations_in_year"),
+            _weighted_sum("_volume", C.MONEY_SUM).alias("volume_in_year"),
+        )
+        .withColumn(
+            "recency_days",
+            F.datediff(day, F.try_to_timestamp("last_operation_key", F.lit("yyyyMMdd")).cast("date")),
+        )
+        .select("customer_id", "last_operation_key", "recency_days", "operations_in_year", "volume_in_year")
+    )
+
+
 def customer_profile_stats(record: DataFrame) -> DataFrame:
     """Count, mean, sample standard deviation, min and max of each record feature."""
     return profile_columns(record, PROFILE_FEATURES)
@@ -255,3 +288,12 @@ CUSTOMER_PROFILE_STATS_SQL = _PROFILE_RECORD + "\n" + "\nUNION ALL ".join(
        min({c})::DOUBLE AS min, max({c})::DOUBLE AS max FROM record"""
     for c in PROFILE_FEATURES
 )
+
+CUSTOMER_ACTIVITY_RECENCY_SQL = "WITH " + ",".join([W.BRIDGE_CTE_SQL, W.FACT_TRANSACTION_CTE_SQL]) + """
+SELECT b.customer_id, max(t.date_key) AS last_operation_key,
+       (DATE '2020-12-31' - strptime(max(t.date_key), '%Y%m%d')::DATE)::INTEGER AS recency_days,
+       count(*) FILTER (WHERE t.date_key >= '20200101')::BIGINT AS operations_in_year,
+       sum(abs(t.gross_amount)) FILTER (WHERE t.date_key >= '20200101')::DECIMAL(28,2) AS volume_in_year
+FROM fact_transaction t JOIN bridge b ON t.account_id = b.account_id
+WHERE regexp_full_match(t.date_key, '[0-9]{8}') AND t.date_key <= '20201231'
+GROUP BY 1"""
