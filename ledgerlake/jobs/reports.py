@@ -80,6 +80,13 @@ def customer_activity_recency(spark: SparkSession, root: str) -> DataFrame:
     return R.customer_activity_recency(_bridge(lake), _transactions(lake), as_of_year=report_year(spark))
 
 
+def dormant_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Open accounts without operations in the report year, with latest valuation and holders."""
+    lake = Lake(spark, root)
+    return R.dormant_accounts(lake.feed("accounts"), _bridge(lake), _transactions(lake),
+                              W.fact_balance(lake.feed("positions")), as_of_year=report_year(spark))
+
+
 def customer_profile_stats(spark: SparkSession, root: str) -> DataFrame:
     return R.customer_profile_stats(customer_record_table(spark, root))
 

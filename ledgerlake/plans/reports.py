@@ -217,6 +217,42 @@ def customer_activity_recency(bridge: DataFrame, fact_transaction: DataFrame, *,
     )
 
 
+def dormant_accounts(accounts: DataFrame, bridge: DataFrame, fact_transaction: DataFrame,
+                     fact_balance: DataFrame, *, as_of_year: int) -> DataFrame:
+    """Open accounts with no dated operation in the as-of year (or none at all).
+
+    Per account: the last operation day (null if never), the latest valuation summed
+    over its tied rows (null if never valued) and the number of distinct holders.
+    Banks must track such inactive accounts; all parts are account-grain aggregates
+    joined on account_id.
+    """
+    year_start = f"{int(as_of_year)}0101"
+    year_end = f"{int(as_of_year)}1231"
+    open_accounts = (
+        accounts.filter(F.col("is_open") == F.lit("1")).select(F.col("account_code").alias("account_id")).distinct()
+    )
+    last_op = (
+        fact_transaction.filter(C.is_day_key("date_key") & (F.col("date_key") <= F.lit(year_end)))
+        .groupBy("account_id")
+        .agg(F.max("date_key").alias("last_operation_key"))
+    )
+    valued = CU.latest_balances(fact_balance).groupBy("account_id").agg(
+        F.sum("securities_value").cast(C.MONEY_SUM).alias("securities_value"),
+        F.sum("cash_value").cast(C.MONEY_SUM).alias("cash_value"),
+    )
+    holders = bridge.groupBy("account_id").agg(F.count_distinct("customer_id").alias("holders"))
+    return (
+        open_accounts.join(last_op, "account_id", "left")
+        .filter(F.col("last_operation_key").isNull() | (F.col("last_operation_key") < F.lit(year_start)))
+        .join(valued, "account_id", "left")
+        .join(holders, "account_id", "left")
+        .select(
+            "account_id", "last_operation_key", "securities_value", "cash_value",
+            F.coalesce("holders", F.lit(0)).cast("bigint").alias("holders"),
+        )
+    )
+
+
 def customer_profile_stats(record: DataFrame) -> DataFrame:
     """Count, mean, sample standard deviation, min and max of each record feature."""
     return profile_columns(record, PROFILE_FEATURES)
@@ -297,3 +333,25 @@ SELECT b.customer_id, max(t.date_key) AS last_operation_key,
 FROM fact_transaction t JOIN bridge b ON t.account_id = b.account_id
 WHERE regexp_full_match(t.date_key, '[0-9]{8}') AND t.date_key <= '20201231'
 GROUP BY 1"""
+
+DORMANT_ACCOUNTS_SQL = "WITH " + ",".join(
+    [W.BRIDGE_CTE_SQL, W.FACT_TRANSACTION_CTE_SQL, W.FACT_BALANCE_CTE_SQL, CU.LATEST_BALANCE_CTE_SQL]
+) + """,
+open_accounts AS (SELECT DISTINCT account_code AS account_id FROM accounts WHERE is_open = '1'),
+last_op AS (
+  SELECT account_id, max(date_key) AS last_operation_key FROM fact_transaction
+  WHERE regexp_full_match(date_key, '[0-9]{8}') AND date_key <= '20201231' GROUP BY 1
+),
+valued AS (
+  SELECT account_id, sum(securities_value)::DECIMAL(28,2) AS securities_value,
+         sum(cash_value)::DECIMAL(28,2) AS cash_value
+  FROM latest_balance GROUP BY 1
+),
+holders AS (SELECT account_id, count(DISTINCT customer_id) AS holders FROM bridge GROUP BY 1)
+SELECT o.account_id, l.last_operation_key, v.securities_value, v.cash_value,
+       coalesce(h.holders, 0)::BIGINT AS holders
+FROM open_accounts o
+LEFT JOIN last_op l ON o.account_id = l.account_id
+LEFT JOIN valued v ON o.account_id = v.account_id
+LEFT JOIN holders h ON o.account_id = h.account_id
+WHERE l.last_operation_key IS NULL OR l.last_operation_key < '20200101'"""
