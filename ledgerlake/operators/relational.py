@@ -101,10 +101,14 @@ def profile_columns(df: DataFrame, cols: Sequence[str], name: str = "feature") -
 
 
 def scale_by_group_max(df: DataFrame, key: str, value: str, top: int, out: str) -> DataFrame:
-    """``floor(top * value / max(value) within key)`` as int."""
-    from pyspark.sql import Window
+    """``floor(top * value / max(value) within key)`` as int.
 
-    w = Window.partitionBy(key)
-    return df.withColumn(
-        out, F.floor(F.lit(top) * F.col(value) / F.max(value).over(w)).cast("int")
+    The maximum comes from a grouped aggregate joined back on the key (null-safe),
+    so a key with a large share of the rows is never gathered into one task.
+    """
+    peaks = df.groupBy(key).agg(F.max(value).alias("_peak")).withColumnRenamed(key, "_key")
+    joined = df.join(peaks, df[key].eqNullSafe(peaks["_key"]))
+    return joined.select(
+        *[df[c] for c in df.columns],
+        F.floor(F.lit(top) * F.col(value) / F.col("_peak")).cast("int").alias(out),
     )

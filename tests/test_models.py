@@ -163,3 +163,32 @@ def test_dense_ids_are_dense(spark, sf001):
     assert users.customer_id.is_unique and sorted(users.user_index) == list(range(len(users)))
     items = ids.select("instrument_id", "item_index").distinct().toPandas()
     assert items.instrument_id.is_unique and sorted(items.item_index) == list(range(len(items)))
+
+
+def test_approximate_distinct_customers_within_bounds(spark, sf001):
+    from ledgerlake.jobs import reports as jr
+
+    approx = {r.instrument_id: r.approx_customers for r in jr.approx_customers_per_instrument(spark, sf001).collect()}
+    exact = {r.instrument_id: r.customers for r in jr.instrument_activity(spark, sf001).collect()}
+    assert set(approx) == set(exact)
+    errors = [abs(approx[k] - exact[k]) / exact[k] if exact[k] else float(approx[k] != 0) for k in exact]
+    assert max(errors) <= 0.15
+    assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
+
+
+def test_approximate_quantiles_within_rank_error(spark, sf001):
+    from ledgerlake.jobs import customers as jc
+    from ledgerlake.jobs import reports as jr
+
+    balances = jc.customer_current_balances(spark, sf001).toPandas()
+    rows = jr.approx_balance_quantiles(spark, sf001).collect()
+    assert len(rows) == 10
+    for measure in ("cash_balance", "securities_balance"):
+        values = np.sort(balances[measure].dropna().astype(float).to_numpy())
+        n = len(values)
+        got = sorted((r.q, r.value) for r in rows if r.measure == measure)
+        assert [v for _, v in got] == sorted(v for _, v in got)
+        for q, v in got:
+            target = int(np.ceil(q * n))
+            ranks = np.flatnonzero(values == v) + 1
+            assert len(ranks) and np.min(np.abs(ranks - target)) <= 0.01 * n
