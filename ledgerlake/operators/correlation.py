@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.ordering import running_total
+from ledgerlake.operators.ordering import grouped_running_total
 
 
 def pearson_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -51,12 +51,9 @@ def average_ranks(df: DataFrame, cols: Sequence[str], suffix: str = "") -> DataF
         ).alias("kv")
     ).select("kv.*")
     counts = long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("_n"))
-    before = running_total(counts, [F.col("feature").asc(), F.col("value").asc()], "_n", "_before")
-    starts = before.groupBy("feature").agg(F.min("_before").alias("_start"))
-    ranks = before.join(starts, "feature").select(
-        "feature",
-        "value",
-        ((F.col("_before") - F.col("_start")) + (F.col("_n") + F.lit(1)) / F.lit(2.0)).alias("_rank"),
+    before = grouped_running_total(counts, "feature", [F.col("value").asc()], "_n", "_before")
+    ranks = before.select(
+        "feature", "value", (F.col("_before") + (F.col("_n") + F.lit(1)) / F.lit(2.0)).alias("_rank")
     )
     out = df
     for c in cols:

@@ -65,3 +65,21 @@ def dense_index(
     return running_total(df, [*order, F.col(key).asc()], None, out, partitions).withColumn(
         out, F.col(out).cast("int")
     )
+
+
+def grouped_running_total(
+    df: DataFrame,
+    group: str,
+    order: Sequence[Column],
+    weight: str | None = None,
+    out: str = "_before",
+    partitions: int | None = None,
+) -> DataFrame:
+    """``running_total`` restarted within each value of ``group``, from one global ordering.
+
+    Several independent orderings (e.g. one per feature) share a single range
+    partitioning; each group's start is subtracted afterwards.
+    """
+    ranked = running_total(df, [F.col(group).asc(), *order], weight, out, partitions)
+    starts = ranked.groupBy(group).agg(F.min(out).alias("_start"))
+    return ranked.join(starts, group).withColumn(out, F.col(out) - F.col("_start")).drop("_start")
