@@ -35,6 +35,20 @@ def merge_replace(current: DataFrame | None, updates: DataFrame, keys: str | Seq
     return kept.unionByName(updates)
 
 
+def merge_add(current: DataFrame | None, delta: DataFrame, keys: str | Sequence[str], value: str) -> DataFrame:
+    """Add ``delta``'s ``value`` to the current value of each key; new keys are inserted."""
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    if current is None:
+        return delta.select(*keys, value)
+    from pyspark.sql import functions as F
+
+    both = current.select(*keys, F.col(value).alias("_old")).join(
+        delta.select(*keys, F.col(value).alias("_new")), keys, "full"
+    )
+    total = F.coalesce(F.col("_old"), F.lit(0)) + F.coalesce(F.col("_new"), F.lit(0))
+    return both.select(*keys, total.cast(delta.schema[value].dataType).alias(value))
+
+
 def apply_version(
     spark: SparkSession,
     path: str,

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.merge import merge_latest, merge_replace, read_current
+from ledgerlake.operators.merge import apply_version, merge_add, merge_latest, merge_replace, read_current
+from ledgerlake.operators.relational import link_counts
 from ledgerlake.plans import warehouse as W
 from ledgerlake.plans.loads import BALANCE_COLUMNS
 from ledgerlake.sources.feeds import stream_feed
@@ -30,21 +31,31 @@ def fact_transaction_stream(spark: SparkSession, source: str, out: str, checkpoi
 def customer_transaction_count_stream(spark: SparkSession, source: str, bridge: DataFrame, out: str,
                                       checkpoint: str, max_files_per_trigger: int | None = None,
                                       stop_after_batches: int | None = None) -> DataFrame:
-    """Running operation count per customer, upserted into the counts table each micro-batch.
+    """Running operation count per customer, kept current in the counts table per micro-batch.
 
-    The count lives in the query's state store (checkpointed); each micro-batch emits the
-    customers whose count changed and replaces their rows in the table.
+    Each micro-batch is counted per account first (a hot account becomes one row per
+    task), spread to holders with the bridge multiplicity, and added to the table's
+    previous version. The table is the running state: batch ``n`` writes version ``n``
+    from the version before it, so a batch re-run after a restart counts once.
     """
-    prefer_rocksdb_state(spark)
     facts = W.fact_transaction(stream_feed(spark, source, "account_operations", max_files_per_trigger))
-    counts = (
-        facts.filter(F.col("quantity").isNotNull())
-        .join(bridge.select("account_id", "customer_id"), "account_id")
-        .groupBy("customer_id")
-        .agg(F.count(F.lit(1)).alias("transaction_count"))
-    )
-    upsert = versioned_upsert(out, lambda cur, upd: merge_replace(cur, upd, "customer_id"))
-    run_available(counts.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, stop_after_batches)
+    links = link_counts(bridge)
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        per_account = (
+            batch.filter(F.col("quantity").isNotNull())
+            .groupBy("account_id")
+            .agg(F.count(F.lit(1)).alias("_ops"))
+        )
+        delta = (
+            per_account.join(links, "account_id")
+            .groupBy("customer_id")
+            .agg(F.sum(F.col("_ops") * F.col("_links")).cast("bigint").alias("transaction_count"))
+        )
+        apply_version(batch.sparkSession, out, int(batch_id), delta,
+                      lambda cur, d: merge_add(cur, d, "customer_id", "transaction_count"))
+
+    run_available(facts.writeStream.foreachBatch(add_batch), checkpoint, stop_after_batches)
     return read_current(spark, out).select("customer_id", "transaction_count")
 
 
