@@ -58,13 +58,14 @@ def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
 def incremental_operation_load(spark: SparkSession, root: str) -> DataFrame:
     """Load the transaction fact one effective month at a time into a month-partitioned table."""
     lake = Lake(spark, root)
-    lake.checkpoint_dir()
-    facts = W.fact_transaction(lake.feed("account_operations")).checkpoint(eager=True)
+    facts = W.fact_transaction(lake.feed("account_operations"))
+    staged = lake.path("staging/operations_by_month")
+    # The load schedule: one entry per month present, read from the staged partitions.
+    months = L.stage_by(L.with_month(facts), "month", staged)
+    source = L.read_staged(spark, staged, L.with_month(facts), "month")
     path = lake.path("fact_transaction_by_month")
-    # The load schedule: one entry per month present, a few hundred at most.
-    months = [r["month"] for r in L.with_month(facts).select("month").distinct().orderBy("month").collect()]
     for month in months:
-        L.load_operation_month(facts, path, month)
+        L.load_operation_month(source, path, month)
     return spark.read.parquet(path).select(*facts.columns, F.col("month").cast("string"))
 
 

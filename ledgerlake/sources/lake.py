@@ -43,6 +43,13 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
 
 
+def unescape_path_name(name: str) -> str:
+    """A partition value from its folder name (Spark escapes special characters as %XX)."""
+    from urllib.parse import unquote
+
+    return unquote(name)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _hadoop_fs(spark, path)
     return bool(fs.exists(jpath))
