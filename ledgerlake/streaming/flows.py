@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators.merge import apply_version, merge_add, merge_latest, merge_replace, read_current
 from ledgerlake.operators.relational import link_counts
+from ledgerlake.functions import columns as C
 from ledgerlake.plans import warehouse as W
 from ledgerlake.plans.loads import BALANCE_COLUMNS
 from ledgerlake.sources.feeds import stream_feed
@@ -72,13 +73,33 @@ def daily_interaction_stream(spark: SparkSession, source: str, contacts: DataFra
                              max_files_per_trigger: int | None = None, stop_after_batches: int | None = None) -> DataFrame:
     """Interactions per activity code and day; late events update their day, none is dropped.
 
-    No watermark: the state is one count per (code, day), bounded by codes times days.
+    Each micro-batch is counted per (contact, code, day) before meeting the contacts
+    (the join only decides whether a row resolves to a customer), so a busy contact is
+    one row per task; the counts are then added to the table's previous version.
     """
-    prefer_rocksdb_state(spark)
-    facts = W.fact_interaction(stream_feed(spark, source, "interactions", max_files_per_trigger), contacts)
-    counts = facts.groupBy("activity_code", "date_key").agg(F.count(F.lit(1)).alias("interactions"))
-    upsert = versioned_upsert(out, lambda cur, upd: merge_replace(cur, upd, ["activity_code", "date_key"]))
-    run_available(counts.writeStream.outputMode("update").foreachBatch(upsert), checkpoint, stop_after_batches)
+    rows = stream_feed(spark, source, "interactions", max_files_per_trigger)
+    # Contact rows that resolve to a customer, per contact (a repeated contact row counts again).
+    resolved = contacts.filter(C.is_present("customer_code")).groupBy("contact_id").agg(
+        F.count(F.lit(1)).alias("_m")
+    )
+    keys = ["activity_code", "date_key"]
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        keyed = batch.select(
+            "contact_id",
+            C.prefix_code("activity_type", 2).alias("activity_code"),
+            C.day_key("activity_at").alias("date_key"),
+        ).dropna()
+        per_contact = keyed.groupBy("contact_id", *keys).agg(F.count(F.lit(1)).alias("_n"))
+        delta = (
+            per_contact.join(resolved, "contact_id")
+            .groupBy(*keys)
+            .agg(F.sum(F.col("_n") * F.col("_m")).cast("bigint").alias("interactions"))
+        )
+        apply_version(batch.sparkSession, out, int(batch_id), delta,
+                      lambda cur, d: merge_add(cur, d, keys, "interactions"))
+
+    run_available(rows.writeStream.foreachBatch(add_batch), checkpoint, stop_after_batches)
     return read_current(spark, out).select("activity_code", "date_key", "interactions")
 
 

@@ -68,6 +68,7 @@ def test_daily_interactions_count_late_events(spark, sf0001):
     arrivals = split_feed(sf0001, "interactions", 3, reverse=True)
     out, ck = _out("daily")
     contacts = read_feed(spark, sf0001, "contacts")
+    flows.daily_interaction_stream(spark, arrivals, contacts, out, ck, 1, stop_after_batches=1)
     final = flows.daily_interaction_stream(spark, arrivals, contacts, out, ck, 1)
     facts = W.fact_interaction(read_feed(spark, sf0001, "interactions"), contacts)
     expect = facts.groupBy("activity_code", "date_key").count()
