@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the arguments, run the job and print or compute its result."""
     parser = argparse.ArgumentParser(prog="ledgerlake", description=__doc__)
     parser.add_argument("job", help="module.function under ledgerlake.jobs, e.g. loads.refresh_warehouse")
     parser.add_argument("root", help="folder holding the landed feeds")

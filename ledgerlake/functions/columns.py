@@ -16,6 +16,7 @@ MONEY_SUM = "decimal(28,2)"
 
 
 def as_col(c: str | Column) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -75,6 +76,7 @@ def money(c: str | Column) -> Column:
 
 
 def quantity(c: str | Column) -> Column:
+    """A quantity as double from text; unparsable text gives null."""
     return as_col(c).try_cast("double")
 
 

@@ -39,12 +39,14 @@ def customer_record_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_pledge_months(spark: SparkSession, root: str) -> DataFrame:
+    """Pledged account-months per customer, over every bridge row of every account."""
     lake = Lake(spark, root)
     bridge = W.bridge_customer_account(lake.feed("party_accounts"))
     return CU.customer_pledges(bridge, W.fact_account_month(lake.feed("account_history")))
 
 
 def customer_tenure_products(spark: SparkSession, root: str) -> DataFrame:
+    """Years since each customer's oldest account appeared, and first-month account rows."""
     lake = Lake(spark, root)
     bridge = W.bridge_customer_account(lake.feed("party_accounts"))
     return CU.customer_tenure(bridge, W.fact_account_month(lake.feed("account_history")),
@@ -57,23 +59,28 @@ def _current_balances(lake: Lake) -> DataFrame:
 
 
 def customer_current_balances(spark: SparkSession, root: str) -> DataFrame:
+    """Open flags, securities and cash summed over each customer's latest valuations."""
     return _current_balances(Lake(spark, root))
 
 
 def customer_transaction_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Booked operations per customer, once per bridge row of their account."""
     lake = Lake(spark, root)
     bridge = W.bridge_customer_account(lake.feed("party_accounts"))
     return CU.customer_transactions(bridge, W.fact_transaction(lake.feed("account_operations")))
 
 
 def customer_interaction_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Logged interactions of every type per customer."""
     lake = Lake(spark, root)
     return CU.customer_interactions(W.fact_interaction(lake.feed("interactions"), lake.feed("contacts")))
 
 
 def customer_credit_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Credit label per parties row, from the complex-product capacity code."""
     return CU.credit_labels(Lake(spark, root).feed("parties"))
 
 
 def customer_churn_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Churn label per customer: near-empty balances and no open account."""
     return CU.churn_labels(_current_balances(Lake(spark, root)))

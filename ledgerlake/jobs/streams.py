@@ -18,12 +18,14 @@ def _paths(lake: Lake, name: str) -> tuple[str, str]:
 
 
 def stream_fact_transaction(spark: SparkSession, root: str) -> DataFrame:
+    """Append cleaned operations to the transaction fact as extract files arrive."""
     lake = Lake(spark, root)
     out, ck = _paths(lake, "fact_transaction")
     return flows.fact_transaction_stream(spark, root, out, ck)
 
 
 def stream_customer_transaction_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Keep each customer's operation count current as operations arrive."""
     lake = Lake(spark, root)
     out, ck = _paths(lake, "customer_transaction_counts")
     bridge = W.bridge_customer_account(lake.feed("party_accounts"))
@@ -31,24 +33,28 @@ def stream_customer_transaction_counts(spark: SparkSession, root: str) -> DataFr
 
 
 def stream_latest_balances(spark: SparkSession, root: str) -> DataFrame:
+    """Keep each account's latest valuation current as positions arrive."""
     lake = Lake(spark, root)
     out, ck = _paths(lake, "latest_balances")
     return flows.latest_balance_stream(spark, root, out, ck)
 
 
 def stream_daily_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """Count interactions per activity code and day as CRM events arrive, late ones included."""
     lake = Lake(spark, root)
     out, ck = _paths(lake, "daily_interactions")
     return flows.daily_interaction_stream(spark, root, lake.feed("contacts"), out, ck)
 
 
 def stream_interaction_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Drop re-sent interaction rows before they reach the warehouse."""
     lake = Lake(spark, root)
     out, ck = _paths(lake, "interaction_dedup")
     return flows.interaction_dedup_stream(spark, root, out, ck)
 
 
 def stream_late_operation_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Load operations, routing those older than the watermark to quarantine."""
     lake = Lake(spark, root)
     out, ck = _paths(lake, "late_operations")
     return flows.late_operation_stream(spark, root, out, ck)

@@ -142,6 +142,7 @@ def churn_label(securities: str = "securities_balance", cash: str = "cash_balanc
 
 
 def churn_labels(balances: DataFrame) -> DataFrame:
+    """Churn label per customer from the current balances."""
     return balances.select("customer_id", churn_label().alias("churn_label"))
 
 
@@ -364,6 +365,7 @@ credit AS (
 
 
 def record_ctes_sql(as_of_year: int) -> str:
+    """DuckDB statements defining the record and its parts, as named subqueries."""
     return ",".join(
         [
             W.BRIDGE_CTE_SQL,

@@ -60,6 +60,7 @@ def with_split(df: DataFrame, key: str = "customer_id", seed: int = SPLIT_SEED,
 
 
 def hash_train_test_split(record: DataFrame) -> DataFrame:
+    """Bucket and split per record row."""
     return with_split(record.select("customer_id"))
 
 
@@ -123,10 +124,12 @@ def correlation_input(record: DataFrame) -> DataFrame:
 
 
 def pearson_correlations(record: DataFrame) -> DataFrame:
+    """Pearson matrix of the base features over fully known records."""
     return pearson_matrix(correlation_input(record), BASE)
 
 
 def spearman_correlations(record: DataFrame) -> DataFrame:
+    """Spearman matrix of the base features over fully known records."""
     return spearman_matrix(correlation_input(record), BASE)
 
 

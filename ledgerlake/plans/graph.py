@@ -38,6 +38,7 @@ def contact_graph_vertices(contacts: DataFrame, relations: DataFrame) -> DataFra
 
 
 def contact_pagerank(vertices: DataFrame, edges: DataFrame, tol: float = TOLERANCE) -> DataFrame:
+    """PageRank of every vertex of the contact graph."""
     return pagerank(vertices, edges, tol=tol, vertex="contact_id").select(
         F.col("contact_id").cast("bigint"), F.col("rank").cast("double")
     )

@@ -266,6 +266,7 @@ fact_interaction AS (
 
 
 def dim_customer_sql(as_of_year: int) -> str:
+    """DuckDB statement of the customer dimension for ``as_of_year``."""
     return f"""
 dim_customer AS (
   SELECT DISTINCT * FROM (

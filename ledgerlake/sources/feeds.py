@@ -57,6 +57,7 @@ FEED_SCHEMAS: dict[str, str] = {
 
 
 def feed_path(root: str, name: str) -> str:
+    """Path of a landed feed file under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

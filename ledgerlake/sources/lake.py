@@ -51,11 +51,13 @@ def unescape_path_name(name: str) -> str:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, on any Hadoop file system."""
     fs, jpath = _hadoop_fs(spark, path)
     return bool(fs.exists(jpath))
 
 
 def list_children(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under a folder (empty if it does not exist)."""
     fs, jpath = _hadoop_fs(spark, path)
     if not fs.exists(jpath):
         return []
@@ -91,6 +93,7 @@ def write_version(df: DataFrame, path: str, version: int) -> None:
 
 
 def read_version(spark: SparkSession, path: str, version: int) -> DataFrame:
+    """One version of a versioned table."""
     return spark.read.parquet(f"{path}/{VERSION_PREFIX}{int(version)}")
 
 
@@ -147,4 +150,5 @@ def write_table(
 
 
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet", **options) -> DataFrame:
+    """Load a named table published under ``root``."""
     return spark.read.format(fmt).options(**options).load(f"{root.rstrip('/')}/{name}")
