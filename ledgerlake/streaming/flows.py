@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.merge import apply_version, merge_add, merge_latest, merge_replace, read_current
+from ledgerlake.operators.merge import apply_version, merge_add, merge_latest, read_current
 from ledgerlake.operators.relational import link_counts
 from ledgerlake.functions import columns as C
 from ledgerlake.plans import warehouse as W
