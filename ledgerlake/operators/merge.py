@@ -10,18 +10,27 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from ledgerlake.operators.snapshots import latest_snapshot
+from ledgerlake.operators.snapshots import day_order, latest_snapshot
 from ledgerlake.sources.lake import latest_version, read_version, write_version
 
 
 def merge_latest(current: DataFrame | None, batch: DataFrame, key: str = "account_id",
                  date_key: str = "date_key") -> DataFrame:
     """Per key keep the rows at the newest valid date: newer rows replace, same-date rows add,
-    older rows change nothing, undated rows count only while no dated row exists."""
-    combined = batch if current is None else current.unionByName(batch)
-    return latest_snapshot(combined, key, date_key)
+    older rows change nothing, undated rows count only while no dated row exists.
+
+    The current table holds only the tied rows of one date per key, so each key's group
+    is those rows plus the key's rows in one batch: a window per key stays small and
+    needs one shuffle, where the general snapshot operator needs two.
+    """
+    if current is None:
+        return latest_snapshot(batch, key, date_key)
+    combined = current.unionByName(batch)
+    w = Window.partitionBy(key).orderBy(day_order(date_key).desc())
+    return combined.withColumn("_rank", F.rank().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
 def merge_replace(current: DataFrame | None, updates: DataFrame, keys: str | Sequence[str],
@@ -40,8 +49,6 @@ def merge_add(current: DataFrame | None, delta: DataFrame, keys: str | Sequence[
     keys = [keys] if isinstance(keys, str) else list(keys)
     if current is None:
         return delta.select(*keys, value)
-    from pyspark.sql import functions as F
-
     both = current.select(*keys, F.col(value).alias("_old")).join(
         delta.select(*keys, F.col(value).alias("_new")), keys, "full"
     )
