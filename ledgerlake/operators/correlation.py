@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.ordering import grouped_running_total
+from ledgerlake.sources.lake import checkpoint_dir
 
 
 def pearson_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -43,29 +44,35 @@ def pearson_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def average_ranks(df: DataFrame, cols: Sequence[str], suffix: str = "") -> DataFrame:
-    """Replace each column by its 1-based rank among the rows, ties getting their average rank."""
+    """Replace each column by its 1-based rank among the rows, ties getting their average rank.
+
+    Rows get an id after a reliable checkpoint (so a retried task cannot renumber them),
+    are turned into (row, feature, value) triples, matched to the ranks of the distinct
+    values in one join, and pivoted back into one row each.
+    """
     cols = list(cols)
-    long = df.select(
+    checkpoint_dir(df.sparkSession)
+    rows = df.withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
+    long = rows.select(
+        "_row",
         F.explode(
             F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in cols])
-        ).alias("kv")
-    ).select("kv.*")
+        ).alias("kv"),
+    ).select("_row", "kv.*")
     counts = long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("_n"))
     before = grouped_running_total(counts, "feature", [F.col("value").asc()], "_n", "_before")
     ranks = before.select(
         "feature", "value", (F.col("_before") + (F.col("_n") + F.lit(1)) / F.lit(2.0)).alias("_rank")
     )
-    out = df
-    for c in cols:
-        per_feature = ranks.filter(F.col("feature") == c).select(
-            F.col("value").alias(f"_v_{c}"), F.col("_rank").alias(f"_r_{c}")
-        )
-        out = (
-            out.join(per_feature, F.col(c).cast("double") == F.col(f"_v_{c}"))
-            .drop(f"_v_{c}", c)
-            .withColumnRenamed(f"_r_{c}", c + suffix)
-        )
-    return out
+    ranked = (
+        long.join(ranks, ["feature", "value"])
+        .groupBy("_row")
+        .pivot("feature", cols)
+        .agg(F.first("_rank"))
+    )
+    ranked = ranked.select("_row", *[F.col(c).alias(c + suffix) for c in cols])
+    rest = [c for c in df.columns if c not in cols]
+    return rows.select("_row", *rest).join(ranked, "_row").drop("_row")
 
 
 def spearman_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
