@@ -192,3 +192,12 @@ def test_approximate_quantiles_within_rank_error(spark, sf001):
             target = int(np.ceil(q * n))
             ranks = np.flatnonzero(values == v) + 1
             assert len(ranks) and np.min(np.abs(ranks - target)) <= 0.01 * n
+
+
+def test_churn_risk_and_overview_laws(spark, sf001, record):
+    risk = jm.churn_risk_by_segment(spark, sf001).collect()
+    assert risk and all(r.predicted_churners <= r.customers for r in risk)
+    overview = jm.customer_overview(spark, sf001).toPandas()
+    assert overview.customer_id.is_unique
+    assert set(overview.customer_id) == {r.customer_id for r in record.select("customer_id").distinct().collect()}
+    assert overview.churn_prob.between(0, 1).all() and overview.credit_prob.between(0, 1).all()
