@@ -20,3 +20,35 @@ def test_record_plan_stays_in_the_jvm(spark, sf0001):
     plan = _plan(record_from_feeds(Lake(spark, sf0001), 2020))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan
+
+
+def _feeds_builders(lake):
+    from ledgerlake.plans import graph as G
+    from ledgerlake.plans import recommend as RC
+    from ledgerlake.plans import reports as R
+
+    f = lake.feed
+    bridge = W.bridge_customer_account(f("party_accounts"))
+    facts = W.fact_transaction(f("account_operations"))
+    return {
+        "monthly_operations": R.customer_monthly_operations(bridge, facts),
+        "monthly_balances": R.customer_monthly_balances(bridge, W.fact_balance(f("positions"))),
+        "instrument_activity": R.instrument_activity(facts, bridge),
+        "approx_customers": R.approx_customers_per_instrument(facts, bridge),
+        "interaction_volume": R.interaction_monthly_volume(W.fact_interaction(f("interactions"), f("contacts"))),
+        "ratings": RC.implicit_ratings(facts, bridge),
+        "vertices": G.contact_graph_vertices(f("contacts"), f("relations")),
+        "dormant": R.dormant_accounts(f("accounts"), bridge, facts, W.fact_balance(f("positions")), as_of_year=2020),
+    }
+
+
+def test_report_plans_stay_in_the_jvm(spark, sf0001):
+    for name, df in _feeds_builders(Lake(spark, sf0001)).items():
+        plan = _plan(df)
+        for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+            assert bad not in plan, (name, bad)
+
+
+def test_aggregations_are_partial_before_the_shuffle(spark, sf0001):
+    plan = _plan(_feeds_builders(Lake(spark, sf0001))["monthly_operations"])
+    assert "partial_count" in plan and "partial_sum" in plan
