@@ -153,3 +153,7 @@ def late_operation_stream(spark: SparkSession, source: str, out: str, checkpoint
 
     run_available(facts.writeStream.foreachBatch(route), checkpoint, stop_after_batches)
     return spark.read.parquet(f"{out}/routed")
+
+
+# Equivalent SQL (DuckDB) of the de-duplicated interaction stream's final table.
+INTERACTION_DEDUP_SQL = "SELECT DISTINCT contact_id, activity_type, activity_at FROM interactions"
