@@ -201,3 +201,15 @@ def test_churn_risk_and_overview_laws(spark, sf001, record):
     assert overview.customer_id.is_unique
     assert set(overview.customer_id) == {r.customer_id for r in record.select("customer_id").distinct().collect()}
     assert overview.churn_prob.between(0, 1).all() and overview.credit_prob.between(0, 1).all()
+
+
+def test_category_codes_match_the_model_indexer(record):
+    from pyspark.ml.feature import StringIndexer
+
+    codes = {}
+    for r in FE.category_index(record).collect():
+        codes.setdefault(r.column_name, {})[r.value] = r.code
+    indexer = StringIndexer(inputCols=FE.CATS, outputCols=[f"{c}__i" for c in FE.CATS],
+                            handleInvalid="keep", stringOrderType="frequencyDesc").fit(record)
+    for column, labels in zip(FE.CATS, indexer.labelsArray):
+        assert {v: i for i, v in enumerate(labels)} == codes[column], column
