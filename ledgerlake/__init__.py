@@ -15,4 +15,4 @@ Layout:
   jobs       entry points of the form job(spark, feeds_root) -> DataFrame
 """
 
-__version__ = "0.1.0"
+__version__ = "0.1.1"

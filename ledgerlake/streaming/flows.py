@@ -11,7 +11,7 @@ from ledgerlake.functions import columns as C
 from ledgerlake.plans import warehouse as W
 from ledgerlake.plans.loads import BALANCE_COLUMNS
 from ledgerlake.sources.feeds import stream_feed
-from ledgerlake.sources.lake import latest_version, read_version, write_version
+from ledgerlake.sources.lake import latest_version, path_exists, read_version, write_version
 from ledgerlake.streaming.runner import prefer_rocksdb_state, run_available, versioned_upsert
 
 FACT_TRANSACTION_SCHEMA = (
@@ -119,7 +119,7 @@ def interaction_dedup_stream(spark: SparkSession, source: str, out: str, checkpo
 
 def late_operation_stream(spark: SparkSession, source: str, out: str, checkpoint: str, lateness_days: int = 30,
                           max_files_per_trigger: int | None = None, stop_after_batches: int | None = None) -> DataFrame:
-    """Load operations, routing those dated before the watermark to a quarantine table.
+    """Load operations into the fact table, routing those dated before the watermark to quarantine.
 
     The watermark is the latest effective date seen in earlier micro-batches minus
     ``lateness_days``; it is kept per batch in a small versioned table, so a re-run
@@ -138,13 +138,13 @@ def late_operation_stream(spark: SparkSession, source: str, out: str, checkpoint
             late = F.lit(False)
         else:
             late = F.coalesce(F.col("_day") < F.date_sub(F.lit(mark), lateness_days), F.lit(False))
-        routed = dated.withColumn("destination", F.when(late, "quarantine").otherwise("fact")).withColumn(
-            "batch_id", F.lit(int(batch_id))
-        ).cache()
-        (
-            routed.drop("_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("destination", "batch_id").parquet(f"{out}/routed")
-        )
+        routed = dated.withColumn("_late", late).withColumn("batch_id", F.lit(int(batch_id))).cache()
+        for table, is_late in (("fact", False), ("quarantine", True)):
+            (
+                routed.filter(F.col("_late") == F.lit(is_late)).drop("_day", "_late")
+                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                .partitionBy("batch_id").parquet(f"{out}/{table}")
+            )
         newest = routed.agg(F.max("_day").alias("m")).first()["m"]
         candidates = [d for d in (mark, newest) if d is not None]
         new_mark = max(candidates) if candidates else None
@@ -152,7 +152,14 @@ def late_operation_stream(spark: SparkSession, source: str, out: str, checkpoint
         routed.unpersist()
 
     run_available(facts.writeStream.foreachBatch(route), checkpoint, stop_after_batches)
-    return spark.read.parquet(f"{out}/routed")
+    schema = f"{FACT_TRANSACTION_SCHEMA}, batch_id int"
+
+    def table(name: str) -> DataFrame:
+        path = f"{out}/{name}"
+        rows = spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+        return rows.withColumn("destination", F.lit(name))
+
+    return table("fact").unionByName(table("quarantine"))
 
 
 # Equivalent SQL (DuckDB) of the de-duplicated interaction stream's final table.
