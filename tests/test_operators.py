@@ -60,3 +60,29 @@ def test_snapshots_keep_ties_and_rank_undated_last(spark):
     )
     assert sorted(r.v for r in latest_snapshot(df, "k", "d").collect()) == [1, 2, 4, 5, 7]
     assert sorted(r.v for r in earliest_snapshot(df, "k", "d").collect()) == [3, 4, 5, 7]
+
+
+def test_hash_bucket_matches_python_md5(spark):
+    import hashlib
+
+    from ledgerlake.functions.columns import hash_bucket
+
+    keys = ["001000148", "000000001", "x", "é", "a:b", "  lead"]
+    df = spark.createDataFrame([(k,) for k in keys], "k string")
+    got = {r.k: r.b for r in df.select("k", hash_bucket("k").alias("b")).collect()}
+    for k in keys:
+        assert got[k] == int(hashlib.md5(f"12345:{k}".encode()).hexdigest()[:8], 16) % 100
+
+
+def test_keyed_merges_match_dictionaries(spark):
+    from ledgerlake.operators.merge import merge_add, merge_replace
+
+    current = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4)], "k string, v bigint")
+    updates = spark.createDataFrame([("a", 10), ("c", 30)], "k string, v bigint")
+    replaced = sorted(merge_replace(current, updates, "k").collect(), key=lambda r: (str(r.k), r.v))
+    assert [(r.k, r.v) for r in replaced] == [(None, 4), ("a", 10), ("b", 3), ("c", 30)]
+    assert sorted(tuple(r) for r in merge_replace(current, updates, "k", delete_missing=True).collect()) == [
+        ("a", 10), ("c", 30)]
+    totals = spark.createDataFrame([("a", 1), ("b", 3)], "k string, v bigint")
+    added = {r.k: r.v for r in merge_add(totals, updates, "k", "v").collect()}
+    assert added == {"a": 11, "b": 3, "c": 30}
