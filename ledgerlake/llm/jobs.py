@@ -2,17 +2,34 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.captures import assemble, read_records, write_captures
 from ledgerlake.llm.decontamination import benchmark_overlaps
+from ledgerlake.llm.fingerprints import fingerprint, likeness, with_shingles, with_successor
+from ledgerlake.llm.language import fit_languages
 from ledgerlake.llm.mixing import plan_mixture, sized, take
 from ledgerlake.llm.pseudonyms import pseudonymize
+from ledgerlake.llm.quality import fit_rules, with_statistics
 from ledgerlake.llm.similarity import near_duplicates
+from ledgerlake.llm.text import materialize
 from ledgerlake.llm.toxicity import fit_toxicity
+from ledgerlake.llm.urlrules import judge_urls
+from ledgerlake.sources.lake import checkpoint_dir
 
 #: Setting that holds the secret key of the pseudonyms.
 KEY_CONF = "ledgerlake.pseudonymKey"
+#: Which addresses to take: host, beginning of the path, verdict.
+URL_RULES = (
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+)
 
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -67,3 +84,53 @@ def mixture(spark: SparkSession, root: str) -> DataFrame:
     return take(documents, plan_mixture(documents)).select(
         "document.doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")
     )
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """A quality score for every document, from rules learned outside the held-out fifth."""
+    held_out = (fold(F.col("doc_id"), 5) == 0).alias("held_out")
+    statistics = materialize(with_statistics(read(spark, root, "documents").select("doc_id", held_out, "text")))
+    labels = read(spark, root, "labels").select("doc_id", "quality")
+    model = fit_rules(statistics.where("not held_out").join(labels, "doc_id"), "quality")
+    scored = statistics.select("doc_id", "held_out", model.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, from samples outside the held-out fifth."""
+    documents = read(spark, root, "documents").select("doc_id", "text", "lang", (fold(F.col("doc_id"), 5) == 0).alias("held_out"))
+    found = fit_languages(documents.where("not held_out")).identify(F.col("text"))
+    return documents.select("doc_id", "held_out", found.alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.sure"
+    )
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of every document and of an edited one, whose last quarter comes from the next document."""
+    documents = read(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    documents = with_shingles(documents, "text", "own")
+    blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    chained = with_successor(documents, "doc_id", ["text", "own", "own_whole"], blocks).withColumn("n_chars", F.length("text").cast("long"))
+    edited = F.expr("concat(left(text, int(n_chars - n_chars div 4)), left(coalesce(next_text, ''), int(n_chars div 4)))")
+    chained = with_shingles(chained.withColumn("edited", edited), "edited", "changed")
+    return chained.select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprint("own").alias("fingerprint"), fingerprint("changed").alias("edited_fingerprint"),
+        likeness("own", "changed").alias("near_edited"), F.coalesce(likeness("own", "next_own"), F.lit(0.0)).alias("near_next"),
+    )
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the rules allow or block each page's address."""
+    rules = spark.createDataFrame(list(URL_RULES), "host string, path string, verdict string")
+    return judge_urls(read(spark, root, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def archived_captures(spark: SparkSession, root: str) -> DataFrame:
+    """All pages written to web archives and read back, one row per capture."""
+    folder = f"{checkpoint_dir(spark)}/captures-{uuid.uuid4().hex}"
+    write_captures(read(spark, root, "pages"), folder)
+    return assemble(read_records(spark, folder)).select(
+        "page_id", "response.payload_bytes", "response.payload_digest",
+        F.col("response.type").alias("record_type"), "metadata.refers_to",
+    )
