@@ -6,7 +6,8 @@ into one class first, so thousands of exact copies cost one comparison.
 Comparing all classes with each other is out of the question, so each class
 enters a few blocks, named by the shingle that is smallest under one of
 ``BLOCKS`` random orders. Two sets with a similarity of s agree on each name with
-probability s: at 0.8, sixteen names all miss once in 150 billion pairs. Only
+probability s: at 0.8, they share fewer than three of sixteen names once in 75
+million pairs. So classes that share fewer with any others are done, and only
 blocks with several classes go on. Within a block, a signature tree finds the
 links: every node holds the union of its members' shingle bitmaps and the range
 of their sizes, and a walk over pairs of nodes drops a pair as soon as no members
@@ -37,6 +38,8 @@ from ledgerlake.llm.text import materialize, mix, shingles, slices
 BLOCKS = 16
 #: A class with this many names outside crowded blocks needs no crowded block.
 ENOUGH = 12
+#: Names that a class with all :data:`BLOCKS` of them must share with others to have a link.
+LEAST_SHARED = 3
 #: Classes in a tile of a crowded block, at most about twice as many.
 TILE = 1024
 
@@ -132,8 +135,10 @@ def _blocks(classes: DataFrame) -> DataFrame:
         .groupBy("class_id")
         .agg(
             F.collect_list(F.struct("name", "members")).alias("met"),
+            F.max("taken").alias("taken"),
             (F.max("taken") - F.sum(crowded.cast("int")) >= ENOUGH).alias("aloof"),
         )
+        .where((F.col("taken") < BLOCKS) | (F.size("met") >= LEAST_SHARED))
         .select("class_id", "aloof", F.inline("met"))
         .where(~(crowded & F.col("aloof")))
     )
