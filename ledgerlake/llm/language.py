@@ -21,7 +21,7 @@ from ledgerlake.llm.text import materialize
 
 UNKNOWN = "und"
 _WORD = re.compile(r"[^\W\d_]+")
-_PIECE = 2000  # characters packed at a time
+_PIECE = 4000  # characters packed at a time
 
 
 def plain(text: str | None) -> str:
@@ -31,7 +31,7 @@ def plain(text: str | None) -> str:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Sample text per language."""
+    """Sample text per language, the most frequent language first: it wins where a short text is a tie."""
 
     samples: dict[str, bytes]
     margin: float = 0.01
@@ -40,9 +40,9 @@ class LanguageModel:
         found = {}
         for language, sample in self.samples.items():
             dictionary = zstandard.ZstdCompressionDict(sample, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            dictionary.precompute_compress(level=9)
+            dictionary.precompute_compress(level=3)
             found[language] = zstandard.ZstdCompressor(
-                dict_data=dictionary, write_content_size=False, write_checksum=False, write_dict_id=False
+                level=3, dict_data=dictionary, write_content_size=False, write_checksum=False, write_dict_id=False
             )
         return found
 
@@ -70,7 +70,7 @@ def classify(text: str | None, packers: dict, margin: float) -> tuple[str, float
         return UNKNOWN, 0.0, False
     pieces = [f" {body[i : i + _PIECE]} ".encode() for i in range(0, len(body), _PIECE)]
     sizes = {language: sum(len(p.compress(x)) for x in pieces) for language, p in packers.items()}
-    best, *others = sorted(sizes, key=lambda x: (sizes[x], x))
+    best, *others = sorted(sizes, key=sizes.get)
     score = 1 / sum(2.0 ** max(-60, sizes[best] - s) for s in sizes.values())
     return best, score, not others or sizes[others[0]] - sizes[best] > margin * sizes[best]
 
@@ -84,7 +84,8 @@ def fit_languages(
         F.col(lang).alias("lang"), F.substring(text, 1, characters).alias("text"), F.xxhash64(text).alias("draw")
     )
     chosen = materialize(known.withColumn("at", order).where(F.col("at") <= per_language))
-    samples: dict[str, list[str]] = {}
+    frequent = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
+    samples: dict[str, list[str]] = {r["lang"]: [] for r in frequent}
     for row in chosen.orderBy("lang", "at").collect():
-        samples.setdefault(row["lang"], []).append(plain(row["text"]))
+        samples[row["lang"]].append(plain(row["text"]))
     return LanguageModel({language: " ".join(texts).encode() for language, texts in samples.items()})
