@@ -15,13 +15,16 @@ import base64
 import gzip
 import hashlib
 import io
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.text import materialize
+
 _END = "\r\n\r\n"
+KINDS = ("request", "response", "revisit", "metadata")
 #: Records in one archive file at most; readers open a file as a whole.
 RECORDS_PER_FILE = 30_000
 #: A table of repeated payloads up to this many rows (about 20 MB) is sent to all tasks.
@@ -59,6 +62,7 @@ def write_captures(
         .groupBy("digest").agg(F.min("page_id").alias("first_page"), F.count("*").alias("pages"))
         .where("pages > 1 and first_page is not null").select("digest", "first_page")
     )
+    repeats = materialize(repeats)
     if repeats.count() <= BROADCAST_REPEATS:
         repeats = F.broadcast(repeats)
     revisits = F.coalesce(~F.col("first_page").eqNullSafe(F.col("page_id")) & F.col("first_page").isNotNull(), F.lit(False))
@@ -105,30 +109,31 @@ def write_captures(
     )
 
 
-def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """All records of the archives in ``folder``.
+def read_records(spark: SparkSession, folder: str, kinds: Sequence[str] = KINDS) -> DataFrame:
+    """The records of the archives in ``folder`` that are of ``kinds``.
 
     ``payload_bytes`` and ``payload_digest`` describe the full payload: measured on
     what a response holds, and as declared by a revisit, which holds none.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(folder)
-    return files.select("content").mapInArrow(_records, _RECORDS)
+    return files.select("content").mapInArrow(lambda batches: _records(batches, kinds), _RECORDS)
 
 
-def assemble(records: DataFrame) -> DataFrame:
+def read_captures(spark: SparkSession, folder: str) -> DataFrame:
     """One row per capture: its ``page_id``, and ``request``, ``response`` and ``metadata`` as nested records.
 
     Request and metadata are null where an archive lacks them; records that belong
     to no response are left out.
     """
-    def nested(name: str) -> Column:
-        return F.struct(*[c for c in records.columns if c != "concurrent_to"]).alias(name)
-
-    responses = records.where("type in ('response', 'revisit')").select("record_id", nested("response"))
-    requests = records.where("type = 'request'").select(F.col("concurrent_to").alias("record_id"), nested("request"))
-    metadata = records.where("type = 'metadata'").select(F.col("concurrent_to").alias("record_id"), nested("metadata"))
-    return responses.join(requests, "record_id", "left").join(metadata, "record_id", "left").select(
-        F.col("metadata.page_id").alias("page_id"), "request", "response", "metadata"
+    def records(name: str, key: str, *kinds: str) -> DataFrame:
+        found = read_records(spark, folder, kinds)
+        return found.select(F.col(key).alias("id"), F.struct(*[c for c in found.columns if c != "concurrent_to"]).alias(name))
+
+    return (
+        records("response", "record_id", "response", "revisit")
+        .join(records("request", "concurrent_to", "request"), "id", "left")
+        .join(records("metadata", "concurrent_to", "metadata"), "id", "left")
+        .select(F.col("metadata.page_id").alias("page_id"), "request", "response", "metadata")
     )
 
 
@@ -141,14 +146,16 @@ def _headers(stream: io.BufferedIOBase) -> dict[str, str]:
     return found
 
 
-def read_archive(stream: io.BufferedIOBase) -> Iterator[tuple]:
-    """The records of one uncompressed archive, as in :func:`read_records`."""
+def read_archive(stream: io.BufferedIOBase, kinds: Sequence[str] = KINDS) -> Iterator[tuple]:
+    """The records of one uncompressed archive that are of ``kinds``, as in :func:`read_records`."""
     while line := stream.readline():
         if not line.startswith(b"WARC/"):
             continue
         headers = _headers(stream)
         block = stream.read(int(headers["content-length"]))
         kind, payload, n_bytes, digest, page, earlier = headers["warc-type"], None, None, None, None, None
+        if kind not in kinds:
+            continue
         if kind in ("response", "revisit"):
             http, _, body = block.partition(_END.encode())
             if kind == "response":
@@ -164,7 +171,7 @@ def read_archive(stream: io.BufferedIOBase) -> Iterator[tuple]:
         yield headers["warc-record-id"], headers.get("warc-concurrent-to"), kind, uri, page, earlier, n_bytes, digest, payload
 
 
-def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _records(batches: Iterator[pa.RecordBatch], kinds: Sequence[str]) -> Iterator[pa.RecordBatch]:
     names = [c.split()[0] for c in _RECORDS.split(",")]
     kinds = {"string": pa.string(), "long": pa.int64(), "binary": pa.binary()}
     schema = pa.schema([(n, kinds[c.split()[1]]) for n, c in zip(names, _RECORDS.split(","), strict=True)])
@@ -174,7 +181,7 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for content in (x for b in batches for x in b.column(0)):
         rows, size = [], 0
-        for row in read_archive(io.BufferedReader(gzip.GzipFile(fileobj=io.BytesIO(content.as_buffer())))):
+        for row in read_archive(io.BufferedReader(gzip.GzipFile(fileobj=io.BytesIO(content.as_buffer()))), kinds):
             rows.append(row)
             size += 500 + len(row[-1] or b"")
             if size > _BATCH_BYTES:

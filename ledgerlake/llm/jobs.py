@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.captures import assemble, read_records, write_captures
+from ledgerlake.llm.captures import read_captures, write_captures
 from ledgerlake.llm.decontamination import benchmark_overlaps
 from ledgerlake.llm.fingerprints import fingerprint, likeness, with_shingles, with_successor
 from ledgerlake.llm.language import fit_languages
@@ -130,7 +130,7 @@ def archived_captures(spark: SparkSession, root: str) -> DataFrame:
     """All pages written to web archives and read back, one row per capture."""
     folder = f"{checkpoint_dir(spark)}/captures-{uuid.uuid4().hex}"
     write_captures(read(spark, root, "pages"), folder)
-    return assemble(read_records(spark, folder)).select(
+    return read_captures(spark, folder).select(
         "page_id", "response.payload_bytes", "response.payload_digest",
         F.col("response.type").alias("record_type"), "metadata.refers_to",
     )
