@@ -173,8 +173,8 @@ def read_archive(stream: io.BufferedIOBase, kinds: Sequence[str] = KINDS) -> Ite
 
 def _records(batches: Iterator[pa.RecordBatch], kinds: Sequence[str]) -> Iterator[pa.RecordBatch]:
     names = [c.split()[0] for c in _RECORDS.split(",")]
-    kinds = {"string": pa.string(), "long": pa.int64(), "binary": pa.binary()}
-    schema = pa.schema([(n, kinds[c.split()[1]]) for n, c in zip(names, _RECORDS.split(","), strict=True)])
+    types = {"string": pa.string(), "long": pa.int64(), "binary": pa.binary()}
+    schema = pa.schema([(n, types[c.split()[1]]) for n, c in zip(names, _RECORDS.split(","), strict=True)])
 
     def batch(rows: list[tuple]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema)
