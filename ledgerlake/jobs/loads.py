@@ -66,7 +66,8 @@ def incremental_operation_load(spark: SparkSession, root: str) -> DataFrame:
     path = lake.path("fact_transaction_by_month")
     for month in months:
         L.load_operation_month(source, path, month)
-    return spark.read.parquet(path).select(*facts.columns, F.col("month").cast("string"))
+    loaded = L.read_staged(spark, path, L.with_month(facts), "month")
+    return loaded.select(*facts.columns, F.substring("date_key", 1, 6).alias("month"))
 
 
 def merge_current_balances(spark: SparkSession, root: str) -> DataFrame:

@@ -83,3 +83,13 @@ def grouped_running_total(
     ranked = running_total(df, [F.col(group).asc(), *order], weight, out, partitions)
     starts = ranked.groupBy(group).agg(F.min(out).alias("_start"))
     return ranked.join(starts, group).withColumn(out, F.col(out) - F.col("_start")).drop("_start")
+
+
+def in_fixed_layout(df: DataFrame, key: str, partitions: int = 32) -> DataFrame:
+    """The same rows in the same partitions and order on every cluster.
+
+    Estimators that sample rows or sum floats in partition order then fit the same
+    model whatever the session's partition settings. Raise ``partitions`` for
+    tables whose thirty-second part does not fit an executor.
+    """
+    return df.repartition(partitions, key).sortWithinPartitions(key, *[c for c in df.columns if c != key])

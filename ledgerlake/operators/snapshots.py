@@ -16,11 +16,9 @@ from ledgerlake.functions import columns as C
 
 
 def day_order(date_key: str) -> Column:
-    """Sort key that ranks every valid ``yyyyMMdd`` key above any invalid one."""
+    """Sort key that ranks every valid ``yyyyMMdd`` key above all others, which rank alike."""
     d = F.col(date_key)
-    return F.when(C.is_day_key(d), F.concat(F.lit("1"), d)).otherwise(
-        F.concat(F.lit("0"), F.coalesce(d, F.lit("")))
-    )
+    return F.when(C.is_day_key(d), F.concat(F.lit("1"), d)).otherwise(F.lit("0"))
 
 
 def _rows_at_best(df: DataFrame, key: str, order: Column, best) -> DataFrame:
@@ -34,7 +32,7 @@ def _rows_at_best(df: DataFrame, key: str, order: Column, best) -> DataFrame:
 
 
 def latest_snapshot(df: DataFrame, key: str, date_key: str) -> DataFrame:
-    """Rows at each key's greatest valid date key; undated rows only when no valid date exists."""
+    """Rows at each key's greatest valid date key; all undated rows when no valid date exists."""
     return _rows_at_best(df, key, day_order(date_key), F.max)
 
 

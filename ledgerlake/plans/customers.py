@@ -313,7 +313,7 @@ LATEST_BALANCE_CTE_SQL = """
 fb_ranked AS (
   SELECT *, rank() OVER (PARTITION BY account_id ORDER BY
            CASE WHEN regexp_full_match(date_key, '[0-9]{8}') THEN '1' || date_key
-                ELSE '0' || coalesce(date_key, '') END DESC) AS rk
+                ELSE '0' END DESC) AS rk
   FROM fact_balance
 ),
 latest_balance AS (SELECT account_id, securities_value, cash_value, date_key FROM fb_ranked WHERE rk = 1)"""

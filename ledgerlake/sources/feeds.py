@@ -56,6 +56,10 @@ FEED_SCHEMAS: dict[str, str] = {
 }
 
 
+#: Streams skip files this much older than the newest one; a century, so none.
+MAX_FILE_AGE = "36500d"
+
+
 def feed_path(root: str, name: str) -> str:
     """Path of a landed feed file under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -70,11 +74,13 @@ def stream_feed(spark: SparkSession, root: str, name: str, max_files_per_trigger
     """Read a feed folder as a stream of appended files.
 
     The folder may hold one ``<feed>.parquet`` file or many ``<feed>*.parquet``
-    files arriving over time; each new file is picked up exactly once.
+    files arriving over time; each new file is picked up exactly once, however old
+    its timestamp is (copies keep the time of their original).
     """
     reader = (
         spark.readStream.schema(FEED_SCHEMAS[name])
         .option("pathGlobFilter", f"{name}*.parquet")
+        .option("maxFileAge", MAX_FILE_AGE)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))

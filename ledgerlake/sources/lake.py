@@ -14,7 +14,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake import __version__
 from ledgerlake.sources.feeds import read_feed
 
 OUTPUT_DIR_CONF = "ledgerlake.output.dir"
@@ -109,11 +108,12 @@ class Lake:
         base = self.spark.conf.get(OUTPUT_DIR_CONF, None)
         if not base:
             base = self.spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/ledgerlake"
-        # One folder per feed root and library version, so runs over different
-        # feeds never share outputs or stream checkpoints.
-        tag = hashlib.md5(os.path.abspath(self.root).encode("utf-8")).hexdigest()[:10]
-        name = os.path.basename(self.root) or "feeds"
-        return f"{base}/{name}-{tag}-v{__version__}"
+        # One folder per feed root, so runs over different feeds never share outputs or
+        # stream checkpoints. It depends on nothing else: a restart finds its state again
+        # from any working directory and after an upgrade.
+        root = self.root if "://" in self.root else os.path.abspath(self.root.removeprefix("file:"))
+        tag = hashlib.md5(root.encode("utf-8")).hexdigest()[:10]
+        return f"{base}/{os.path.basename(root) or 'feeds'}-{tag}"
 
     def feed(self, name: str) -> DataFrame:
         return read_feed(self.spark, self.root, name)

@@ -19,6 +19,8 @@ FACT_TRANSACTION_SCHEMA = (
     "quantity double, gross_amount decimal(18,2)"
 )
 
+BALANCE_SCHEMA = "account_id string, date_key string, securities_value decimal(18,2), cash_value decimal(18,2)"
+
 
 def fact_transaction_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
                             max_files_per_trigger: int | None = None, stop_after_batches: int | None = None) -> DataFrame:
@@ -57,7 +59,8 @@ def customer_transaction_count_stream(spark: SparkSession, source: str, bridge:
                       lambda cur, d: merge_add(cur, d, "customer_id", "transaction_count"))
 
     run_available(facts.writeStream.foreachBatch(add_batch), checkpoint, stop_after_batches)
-    return read_current(spark, out).select("customer_id", "transaction_count")
+    empty = spark.createDataFrame([], "customer_id string, transaction_count bigint")
+    return read_current(spark, out, empty).select("customer_id", "transaction_count")
 
 
 def latest_balance_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -66,7 +69,7 @@ def latest_balance_stream(spark: SparkSession, source: str, out: str, checkpoint
     facts = W.fact_balance(stream_feed(spark, source, "positions", max_files_per_trigger)).select(*BALANCE_COLUMNS)
     upsert = versioned_upsert(out, merge_latest)
     run_available(facts.writeStream.foreachBatch(upsert), checkpoint, stop_after_batches)
-    return read_current(spark, out).select(*BALANCE_COLUMNS)
+    return read_current(spark, out, spark.createDataFrame([], BALANCE_SCHEMA)).select(*BALANCE_COLUMNS)
 
 
 def daily_interaction_stream(spark: SparkSession, source: str, contacts: DataFrame, out: str, checkpoint: str,
@@ -100,7 +103,8 @@ def daily_interaction_stream(spark: SparkSession, source: str, contacts: DataFra
                       lambda cur, d: merge_add(cur, d, keys, "interactions"))
 
     run_available(rows.writeStream.foreachBatch(add_batch), checkpoint, stop_after_batches)
-    return read_current(spark, out).select("activity_code", "date_key", "interactions")
+    empty = spark.createDataFrame([], "activity_code string, date_key string, interactions bigint")
+    return read_current(spark, out, empty).select("activity_code", "date_key", "interactions")
 
 
 def interaction_dedup_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -145,7 +149,8 @@ def late_operation_stream(spark: SparkSession, source: str, out: str, checkpoint
                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                 .partitionBy("batch_id").parquet(f"{out}/{table}")
             )
-        newest = routed.agg(F.max("_day").alias("m")).first()["m"]
+        # A mistyped day in the future must not send everything after it to quarantine.
+        newest = routed.where(F.col("_day") <= F.current_date()).agg(F.max("_day").alias("m")).first()["m"]
         candidates = [d for d in (mark, newest) if d is not None]
         new_mark = max(candidates) if candidates else None
         write_version(session.createDataFrame([(new_mark,)], "mark date"), marks, int(batch_id))
