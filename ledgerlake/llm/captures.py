@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.text import materialize
+from ledgerlake.llm.text import materialize, sent_if_small
 
 _END = "\r\n\r\n"
 KINDS = ("request", "response", "revisit", "metadata")
@@ -62,9 +62,7 @@ def write_captures(
         .groupBy("digest").agg(F.min("page_id").alias("first_page"), F.count("*").alias("pages"))
         .where("pages > 1 and first_page is not null").select("digest", "first_page")
     )
-    repeats = materialize(repeats)
-    if repeats.count() <= BROADCAST_REPEATS:
-        repeats = F.broadcast(repeats)
+    repeats = sent_if_small(materialize(repeats), BROADCAST_REPEATS)
     revisits = F.coalesce(~F.col("first_page").eqNullSafe(F.col("page_id")) & F.col("first_page").isNotNull(), F.lit(False))
     captures = pages.join(repeats, "digest", "left").withColumns({"revisits": revisits, "capture": F.expr("uuid()")})
 

@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.text import materialize, n_words
+from ledgerlake.llm.text import materialize, n_words, sent_if_small
 from ledgerlake.operators.ordering import running_total
 
 #: A table of sources up to this many rows (a few megabytes) is sent to all tasks.
@@ -112,7 +112,7 @@ def _rank() -> Column:
 
 def _small(per_source: DataFrame) -> DataFrame:
     """A table with one row per source, sent to all tasks if its size is safe."""
-    return F.broadcast(per_source) if per_source.count() <= BROADCAST_SOURCES else per_source
+    return sent_if_small(per_source, BROADCAST_SOURCES)
 
 
 def _with_sources(documents: DataFrame, sources: DataFrame) -> DataFrame:

@@ -30,6 +30,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def sent_if_small(df: DataFrame, rows: int) -> DataFrame:
+    """``df`` marked to be sent to all tasks of a join if it has at most ``rows`` rows, else left to a shuffle."""
+    return F.broadcast(df) if df.count() <= rows else df
+
+
 def n_words(text: Column) -> Column:
     """How many words a text has; 0 for null."""
     trimmed = F.regexp_replace(F.coalesce(text, F.lit("")), f"^{SPACES}|{SPACES}$", "")
