@@ -17,10 +17,19 @@ from ledgerlake.llm.decontamination import benchmark_overlaps
 from ledgerlake.llm.mixing import plan_mixture, sized, take
 from ledgerlake.llm.pseudonyms import pseudonymize
 from ledgerlake.llm.similarity import near_duplicates
-from ledgerlake.llm.text import materialize
+from ledgerlake.llm.text import materialize, sent_if_small
 from ledgerlake.sources.lake import checkpoint_dir
 
 
+#: Up to this many ids (some 20 MB) are sent to all tasks, so that texts need not be shuffled to drop documents.
+BROADCAST_IDS = 1_000_000
+
+
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents whose id is not in ``dropped``; those without an id stay."""
+    return docs.join(sent_if_small(dropped.select("doc_id"), BROADCAST_IDS), "doc_id", "left_anti").select(docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents with a toxicity score under 0.7. Null and empty texts stay."""
     return docs.where(jobs.toxicity_model(spark, root).score(F.col("text")) < 0.7)
@@ -35,7 +44,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
         near_duplicates(docs).where("doc_id is not null")
         .groupBy("doc_id").agg(F.min("component_id").alias("first"), F.count("*").alias("rows"))
     )
-    kept = docs.join(groups.where("first < doc_id"), "doc_id", "left_anti")
+    kept = _without(docs, groups.where("first < doc_id"))
     repeated = groups.where("first = doc_id and rows > 1")
     if not repeated.isEmpty():
         single = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
@@ -45,8 +54,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = benchmark_overlaps(docs, jobs.read(spark, root, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    leaks = materialize(benchmark_overlaps(docs, jobs.read(spark, root, "benchmark")).select("doc_id").distinct())
+    return _without(docs, leaks)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
