@@ -57,7 +57,19 @@ def month_key(c: str | Column) -> Column:
 
 def is_day_key(c: str | Column) -> Column:
     """A valid day key is exactly eight digits."""
-    return F.coalesce(as_col(c).rlike("^[0-9]{8}$"), F.lit(False))
+    return F.coalesce(as_col(c).rlike(r"^[0-9]{8}\z"), F.lit(False))
+
+
+def real_day(c: str | Column) -> Column:
+    """The date of a ``yyyyMMdd`` key; null if no such day exists."""
+    c = as_col(c)
+    text = F.concat_ws("-", F.substring(c, 1, 4), F.substring(c, 5, 2), F.substring(c, 7, 2))
+    return F.when(is_day_key(c), text.try_cast("date"))
+
+
+def day_number(c: str | Column) -> Column:
+    """Days since 1970 of a ``yyyyMMdd`` key, for distances between days; null if no such day exists."""
+    return F.unix_date(real_day(c))
 
 
 def prefix_code(c: str | Column, n: int = 2) -> Column:
