@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.text import combine, materialize, slices, word_hashes
+from ledgerlake.llm.text import combine, slices, word_hashes
+from ledgerlake.operators.staging import materialize
 
 #: Word positions that each seed compares; chosen so that single replaced words leave some seed whole.
 MASKS = ((0, 1, 2, 4, 7, 9), (0, 3, 4, 6, 8, 9), (0, 1, 5, 6, 7, 9))

@@ -20,8 +20,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.text import materialize, n_words, sent_if_small
+from ledgerlake.llm.text import n_words
 from ledgerlake.operators.ordering import running_total
+from ledgerlake.operators.staging import materialize, sent_if_small
 
 #: A table of sources up to this many rows (a few megabytes) is sent to all tasks.
 BROADCAST_SOURCES = 50_000

@@ -31,8 +31,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.graph import connected_components
-from ledgerlake.llm.text import materialize, mix, shingles, slices
+from ledgerlake.llm.text import mix, shingles, slices
+from ledgerlake.operators.components import connected_components
+from ledgerlake.operators.staging import materialize
 
 #: Names that each class takes, one under each random order of the shingles.
 BLOCKS = 16
@@ -45,6 +46,7 @@ TILE = 1024
 
 _ORDERS = mix(np.arange(1, BLOCKS + 1, dtype=np.uint64))
 _LEAF, _FANOUT = 32, 4
+_LEAF_SHINGLES = 1 << 18  # very long documents get leaves of their own, so that a leaf's matrix stays small
 _SET_BYTES = 5  # of each 64-bit shingle hash, in a set that travels
 
 
@@ -233,9 +235,9 @@ class _Rows:
     def common(self, other: _Rows) -> np.ndarray:
         """How many values each set here shares with each set there."""
         if self is other:
-            return self.matrix @ self.matrix.T
+            return (self.matrix @ self.matrix.T).astype(np.int64)
         _, i, j = np.intersect1d(self.values, other.values, assume_unique=True, return_indices=True)
-        return self.matrix[:, i] @ other.matrix[:, j].T
+        return (self.matrix[:, i] @ other.matrix[:, j].T).astype(np.int64)
 
 
 class _Node:
@@ -262,6 +264,17 @@ def _leaf(lo: int, sets: list[np.ndarray], bits: int) -> _Node:
     return _Node(lo, lo + len(sets), [], np.packbits(bitmap), min(sizes), max(sizes), hidden)
 
 
+def _leaves(sets: list[np.ndarray], bits: int) -> list[_Node]:
+    """Runs of up to ``_LEAF`` sets that hold ``_LEAF_SHINGLES`` together, or of one larger set."""
+    found, lo, held = [], 0, 0
+    for k, s in enumerate(sets):
+        if k > lo and (k - lo == _LEAF or held + len(s) > _LEAF_SHINGLES):
+            found.append(_leaf(lo, sets[lo:k], bits))
+            lo, held = k, 0
+        held += len(s)
+    return [*found, _leaf(lo, sets[lo:], bits)]
+
+
 def _tree(nodes: list[_Node]) -> _Node:
     while len(nodes) > 1:
         groups = [nodes[i : i + _FANOUT] for i in range(0, len(nodes), _FANOUT)]
@@ -295,7 +308,7 @@ def block_links(
     order = sorted(range(len(ids)), key=lambda k: (elsewhere[k][:4].tolist(), len(sets[k])))
     ids, sets, elsewhere = ids[order], [sets[k] for k in order], [elsewhere[k] for k in order]
     bits = 1 << int(8 * max(len(s) for s in sets)).bit_length()
-    root = _tree([_leaf(k, sets[k : k + _LEAF], bits) for k in range(0, len(ids), _LEAF)])
+    root = _tree(_leaves(sets, bits))
     sizes, group = np.array([len(s) for s in sets]), np.arange(len(ids))
     found, open_pairs = [], [(root, root)]
     while open_pairs:
