@@ -13,8 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.operators.staging import materialize, sent_if_small
 from ledgerlake.sources.lake import checkpoint_dir
 
+#: A table of groups up to this many rows (a few megabytes) is sent to all tasks.
+BROADCAST_GROUPS = 50_000
+
 
 def running_total(
     df: DataFrame,
@@ -82,6 +86,8 @@ def grouped_running_total(
     """
     ranked = running_total(df, [F.col(group).asc(), *order], weight, out, partitions)
     starts = ranked.groupBy(group).agg(F.min(out).alias("_start"))
+    # Usually a handful of groups: sent to all tasks, their rows stay where they are.
+    starts = sent_if_small(materialize(starts), BROADCAST_GROUPS)
     return ranked.join(starts, group).withColumn(out, F.col(out) - F.col("_start")).drop("_start")
 
 

@@ -29,21 +29,30 @@ def pagerank(
     reset: float = 0.15,
     max_iter: int | None = None,
     rounds_per_check: int = 4,
+    split: int = 1_000_000,
     vertex: str = "id",
     src: str = "src",
     dst: str = "dst",
 ) -> DataFrame:
-    """Return (``vertex``, rank) for every vertex; edge endpoints must be vertices."""
+    """Return (``vertex``, rank) for every vertex; edge endpoints must be vertices.
+
+    The links of a source with more than ``split`` of them are dealt into parts, so
+    that no task holds all links of a busy source.
+    """
     spark = vertices.sparkSession
     checkpoint_dir(spark)
     damping = 1.0 - reset
     out_degree = edges.groupBy(src).agg(F.count(F.lit(1)).alias("_deg"))
+    parts = F.ceil(F.coalesce(F.col("_deg"), F.lit(0)) / split).cast("int")
     weighted = (
         edges.groupBy(src, dst)
         .agg(F.count(F.lit(1)).alias("_mult"))
         .join(out_degree, src)
-        .select(F.col(src).alias("_src"), F.col(dst).alias("_dst"), (F.col("_mult") / F.col("_deg")).alias("_w"))
-        .repartition("_src")
+        .select(
+            F.col(src).alias("_src"), F.col(dst).alias("_dst"), (F.col("_mult") / F.col("_deg")).alias("_w"),
+            F.pmod(F.xxhash64(dst), parts).cast("int").alias("_part"),
+        )
+        .repartition("_src", "_part")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     state = (
@@ -54,28 +63,30 @@ def pagerank(
             "_id",
             F.lit(reset).alias("_rank"),
             F.lit(reset).alias("_delta"),
-            (F.coalesce(F.col("_deg"), F.lit(0)) > 0).alias("_sends"),
+            parts.alias("_parts"),
         )
         .checkpoint(eager=True)
     )
     rounds = 0
 
     def active(frame: DataFrame) -> DataFrame:
-        return frame.filter((F.col("_delta") > tol) & F.col("_sends")).select(F.col("_id").alias("_src"), "_delta")
+        sending = frame.filter((F.col("_delta") > tol) & (F.col("_parts") > 0))
+        every_part = F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))
+        return sending.select(F.col("_id").alias("_src"), "_delta", every_part.alias("_part"))
 
     while (max_iter is None or rounds < max_iter) and not active(state).isEmpty():
         group = rounds_per_check if max_iter is None else min(rounds_per_check, max_iter - rounds)
         cached = []
         for _ in range(group):
             received = (
-                weighted.join(active(state), "_src")
+                weighted.join(active(state), ["_src", "_part"])
                 .groupBy("_dst")
                 .agg(F.sum(F.col("_delta") * F.col("_w")).alias("_recv"))
             )
             step = F.lit(damping) * F.coalesce(F.col("_recv"), F.lit(0.0))
             # Caching each round keeps the plan linear: the next round reads a cached leaf.
             state = state.join(received, state["_id"] == received["_dst"], "left").select(
-                "_id", (F.col("_rank") + step).alias("_rank"), step.alias("_delta"), "_sends"
+                "_id", (F.col("_rank") + step).alias("_rank"), step.alias("_delta"), "_parts"
             ).persist(StorageLevel.MEMORY_AND_DISK)
             cached.append(state)
             rounds += 1

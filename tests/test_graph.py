@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from ledgerlake.jobs import graph as jg
+from ledgerlake.operators.pagerank import pagerank
 from ledgerlake.plans import graph as G
 from ledgerlake.sources.lake import Lake
 
@@ -40,6 +41,14 @@ def test_pagerank_matches_brute_force(spark, sf0001):
         assert got[k] == pytest.approx(v, rel=1e-9, abs=1e-9)
 
 
+def test_busy_sources_may_be_split(spark):
+    links = [(0, k) for k in range(1, 30)] + [(k, 0) for k in range(1, 5)] + [(0, 3), (7, 8)]
+    vertices = spark.createDataFrame([(k,) for k in range(30)], "id long")
+    edges = spark.createDataFrame(links, "src long, dst long")
+    got = {r.id: r["rank"] for r in pagerank(vertices, edges, split=4).collect()}
+    assert got == pytest.approx(brute_force_ranks(list(range(30)), links), rel=1e-9)
+
+
 def test_top_connected_contacts(spark, sf0001):
     top = jg.top_connected_contacts(spark, sf0001).collect()
     ranks = {r.contact_id: r.rank for r in jg.contact_pagerank(spark, sf0001).collect()}
