@@ -24,19 +24,26 @@ _ROUNDS = 8
 _FIRST_DAY = datetime.date(1900, 1, 1).toordinal()
 _DAYS = datetime.date(2100, 1, 1).toordinal() - _FIRST_DAY
 
-#: What counts as a value of each kind, before its checks.
+#: Beginnings of dates, addresses, social and phone numbers: no number before them goes on there.
+_MARKED = r"\d{4}-\d\d-\d\d\b|\d\d?[./]\d\d?[./]\d{4}\b|(?:\d{1,3}\.){3}\d|\d{3}-\d\d-\d{4}\b|\(?\d{3}\)?[ -]\d{3}-\d{4}\b"
+#: Card numbers as they are mostly written, where a phone number before them ends.
+_CARDS = r"\d{13,19}\b|\d{4}(?:[ -]\d{4}){3}\b|\d{4}[ -]\d{6}[ -]\d{5}\b"
+#: What counts as a value of each kind, before its checks. Where several kinds begin, the first that passes counts.
 PATTERNS = {
     "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
     "secret": r"\bAKIA[0-9A-Z]{16}\b|(?<=password=)[^\s\"']+|(?<=token = \")[^\s\"]+",
     "date": r"\b\d{4}-\d\d-\d\d\b|\b\d\d?[./]\d\d?[./]\d{4}\b",
     "address": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)",
-    "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])",
-    "phone": r"(?<![\w+])\+\d[\d ()-]{6,20}\d(?!\w)|(?<!\w)\(?\d{3}\)?[ -]\d{3}-\d{4}(?!\w)",
+    "phone": rf"(?<![\w+])\+\d[\d ()-]{{6}}(?:(?! (?:{_MARKED}|{_CARDS}))[\d ()-]){{0,14}}\d(?!\w)|(?<!\w)\(?\d{{3}}\)?[ -]\d{{3}}-\d{{4}}(?!\w)",
     "social": r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])",
+    "card": rf"(?<![\w-])\d(?:(?! (?:{_MARKED}))[ -]?\d){{12,18}}(?!\w)",
 }
-_FOUND = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()))
+_KINDS = {kind: re.compile(pattern) for kind, pattern in PATTERNS.items()}
+_FOUND = re.compile("|".join(PATTERNS.values()))
 #: Every value lies within neighbouring words that hold a digit, ``@`` or ``=``; the rest is skipped quickly.
 _NEAR = re.compile(r"(?<!\S)(?:[^\s\d@=]*+[\d@=]\S*+\s?)+")
+#: No card number spans more characters.
+_REACH = 40
 _CLASSES = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
 
 
@@ -94,7 +101,7 @@ def _check_digit(digits: str) -> str:
 
 def _card(value: str, cipher: Cipher) -> str | None:
     digits = re.sub(r"\D", "", value)
-    if _check_digit(digits[:-1]) != digits[-1] or len(set(digits)) == 1:
+    if len(digits) < 13 or _check_digit(digits[:-1]) != digits[-1] or len(set(digits)) == 1:
         return None
     hidden = cipher.characters(digits[:-1], "card")
     fresh = iter(hidden + _check_digit(hidden))
@@ -157,15 +164,45 @@ _REPLACE: dict[str, Callable[[str, Cipher], str | None]] = {
 }
 
 
+def _first_value(text: str, at: int, stop: int, cipher: Cipher) -> tuple[int, int, str, str] | None:
+    """Where the first valid value from ``at`` on begins and ends, its kind and its pseudonym.
+
+    A card number may end after any group of digits. The shortest valid one counts: it
+    does not depend on the numbers after it, so a card has one pseudonym before any of them.
+    """
+    while found := _FOUND.search(text, at, stop):
+        at = found.start()
+        for kind, pattern in _KINDS.items():
+            if found := pattern.match(text, at, stop):
+                gaps = re.finditer("[ -]", found[0]) if kind == "card" else ()
+                for length in (*(gap.start() for gap in gaps), len(found[0])):
+                    fresh = _REPLACE[kind](found[0][:length], cipher)
+                    if fresh is not None:
+                        return at, at + length, kind, fresh
+        at += 1
+    return None
+
+
 def replace_values(text: str, cipher: Cipher) -> str:
     """``text`` with every valid value of :data:`PATTERNS` replaced."""
     out, done = [], 0
     for near in _NEAR.finditer(text):
-        for found in _FOUND.finditer(text, near.start(), near.end()):
-            fresh = _REPLACE[found.lastgroup](found[0], cipher)
-            if fresh is not None:
-                out += text[done : found.start()], fresh
-                done = found.end()
+        at, stop = near.span()
+        while value := _first_value(text, at, stop, cipher):
+            start, end, kind, fresh = value
+            if kind == "card" or text[max(at, start - 2) : start - 1].isdigit():
+                # A pseudonym may form a card number with the digits around it, which would mislead restore().
+                first = max(at, start - _REACH)
+                before, after = text[max(0, first - 10) : start], text[end : min(stop, end + _REACH)]
+                begin = len(before)
+                while True:
+                    around = before + fresh + after
+                    again = _first_value(around, begin - (start - first), len(around), cipher)
+                    if again and again[:3] == (begin, begin + len(fresh), kind):
+                        break
+                    fresh = _REPLACE[kind](fresh, cipher)
+            out += text[done:start], fresh
+            at = done = end
     return "".join([*out, text[done:]])
 
 
