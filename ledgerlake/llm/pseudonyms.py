@@ -40,8 +40,9 @@ PATTERNS = {
 }
 _KINDS = {kind: re.compile(pattern) for kind, pattern in PATTERNS.items()}
 _FOUND = re.compile("|".join(PATTERNS.values()))
-#: Every value lies within neighbouring words that hold a digit, ``@`` or ``=``; the rest is skipped quickly.
-_NEAR = re.compile(r"(?<!\S)(?:[^\s\d@=]*+[\d@=]\S*+\s?)+")
+#: Every value lies within neighbouring words that hold a digit, ``@``, ``=`` or ``AKIA``, with the word after a closing ``=``
+#: and the blanks, brackets and hyphens of phone numbers; the rest is skipped quickly.
+_NEAR = re.compile(r"(?<!\S)(?:[^\s\d@=A]*+(?:A(?!KIA)[^\s\d@=A]*+)*+(?:[\d@=]|AKIA)\S*+(?:(?<==)\s\S++)?[ ()-]*+\s?)+")
 #: No card number spans more characters.
 _REACH = 40
 _CLASSES = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
@@ -228,5 +229,5 @@ def _replaced(text: Column, key: str, reverse: bool) -> Column:
         for texts in batches:
             yield texts.map(lambda t: None if t is None else replace_values(t, cipher))
 
-    # A text without a digit or an address sign holds nothing to replace.
-    return F.when(text.rlike(r"[0-9@=]"), replaced(text)).otherwise(text)
+    # A text without any of these holds nothing to replace.
+    return F.when(text.rlike(r"[0-9@=]|AKIA"), replaced(text)).otherwise(text)
