@@ -141,6 +141,8 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn insults and weights from at most ``sample`` labelled documents of either label.
 
+    Sampled documents also count for those of their label left out, so that a score
+    means the same whatever share of either label is sampled.
     ``stems`` bounds the lexicon, keeping the insults that most documents use.
     Without any toxic and clean document to learn from, every text scores alike.
     """
@@ -154,6 +156,7 @@ def fit_toxicity(
         documents.select(F.col(id).alias("_id"), F.col(text).alias("text")).join(chosen, "_id").select("text", "label")
     )
     counts = {r[0]: r[1] for r in training.groupBy("label").count().collect()}
+    labelled = {r[0]: r[1] for r in known.groupBy("label").count().collect()}
     lexicon = _learn_insults(training, counts.get(1, 0), counts.get(0, 0), stems)
     if not counts.get(1) or not counts.get(0):
         return ToxicityModel(lexicon, [0.0] * len(FEATURES), 0.0)
@@ -166,8 +169,10 @@ def fit_toxicity(
             yield pa.RecordBatch.from_arrays([*columns, batch.column(1)], [*FEATURES, "label"])
 
     table = training.mapInArrow(featured, ", ".join(f"{f} double" for f in FEATURES) + ", label int")
+    stands_for = [max(1.0, labelled[v] / sample) for v in (0, 1)]
+    table = table.withColumn("weight", F.when(F.col("label") == 0, stands_for[0]).otherwise(stands_for[1]))
     table = materialize(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(table))
-    fitted = LogisticRegression(maxIter=50, regParam=0.002).fit(table)
+    fitted = LogisticRegression(maxIter=50, regParam=0.002, weightCol="weight").fit(table)
     return ToxicityModel(lexicon, [float(c) for c in fitted.coefficients], float(fitted.intercept))
 
 
