@@ -20,7 +20,7 @@ from ledgerlake.llm.text import SPACES
 
 #: The fraction of all hashes that long texts keep is one in this many.
 SCALE = 8
-#: Texts with up to this many shingles keep all.
+#: Texts with up to this many distinct shingles keep all.
 SHORT = 256
 _BELOW = -(2**63) + 2**64 // SCALE
 
@@ -40,10 +40,9 @@ def with_shingles(df: DataFrame, text: str, out: str, width: int = 5) -> DataFra
         last >= 0,
         F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), lambda i: F.xxhash64(*[F.col("_words")[i + k] for k in range(width)])),
     ).when(F.size("_words") > 0, F.array(F.xxhash64("_words"))).otherwise(F.array().cast("array<bigint>"))
-    whole = F.size("_words") < SHORT + width
-    df = df.withColumns({"_hashes": hashes, f"{out}_whole": whole})
+    df = df.withColumn("_hashes", F.array_distinct(hashes)).withColumn(f"{out}_whole", F.size("_hashes") <= SHORT)
     kept = F.when(F.col(f"{out}_whole"), F.col("_hashes")).otherwise(_sampled(F.col("_hashes")))
-    return df.withColumn(out, F.array_sort(F.array_distinct(kept))).drop("_words", "_hashes")
+    return df.withColumn(out, F.array_sort(kept)).drop("_words", "_hashes")
 
 
 def _sampled(hashes: Column) -> Column:
