@@ -12,6 +12,9 @@ Each module is one operator over a table of documents or web pages:
   mixing           source mixtures with exact word targets
   urlrules         allow and block rules for page addresses
   captures         web archives written and read back as captures
+  copies           exact copies of whole texts
+  whitening        whitened principal components of embeddings
+  collocations     phrases whose words belong together
 
 ``jobs`` holds the entry points ``job(spark, root) -> DataFrame``.
 """

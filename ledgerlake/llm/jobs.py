@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.captures import read_captures, write_captures
+from ledgerlake.llm.collocations import collocations
+from ledgerlake.llm.copies import exact_copies
 from ledgerlake.llm.decontamination import benchmark_overlaps
 from ledgerlake.llm.fingerprints import fingerprint, likeness, with_shingles, with_successor
 from ledgerlake.llm.language import fit_languages
@@ -17,6 +19,7 @@ from ledgerlake.llm.quality import fit_rules, with_statistics
 from ledgerlake.llm.similarity import near_duplicates
 from ledgerlake.llm.toxicity import fit_toxicity
 from ledgerlake.llm.urlrules import judge_urls
+from ledgerlake.llm.whitening import whiten
 from ledgerlake.operators.staging import materialize
 from ledgerlake.sources.lake import checkpoint_dir
 
@@ -134,3 +137,18 @@ def archived_captures(spark: SparkSession, root: str) -> DataFrame:
         "page_id", "response.payload_bytes", "response.payload_digest",
         F.col("response.type").alias("record_type"), "metadata.refers_to",
     )
+
+
+def document_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Which document of each group of exact copies stays."""
+    return exact_copies(read(spark, root, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The eight widest directions of all embeddings, whitened."""
+    return whiten(read(spark, root, "embeddings"))
+
+
+def language_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of every language whose words belong together most."""
+    return collocations(read(spark, root, "documents"))
