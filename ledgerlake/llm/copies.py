@@ -21,7 +21,7 @@ from ledgerlake.operators.staging import materialize, sent_if_small
 
 BLANKS = " \t\n\x0b\x0c\r"
 #: Bytes of text that a bucket holds at most, apart from its longest text.
-BUCKET_BYTES = 64 << 20
+BUCKET_BYTES = 16 << 20
 #: Up to this many slots (some 20 MB) of the directory are sent to all tasks.
 BROADCAST_SLOTS = 1_000_000
 
@@ -38,7 +38,7 @@ def _key(bits: int) -> Column:
 
 def _slot(depth: int) -> Column:
     """The directory's slot for a hash: its first ``depth`` bits."""
-    return F.shiftrightunsigned("key", 64 - depth) if depth else F.lit(0).cast("bigint")
+    return F.shiftrightunsigned("key", 64 - depth)
 
 
 def directory(texts: DataFrame, capacity: int) -> tuple[DataFrame, int]:
@@ -50,7 +50,7 @@ def directory(texts: DataFrame, capacity: int) -> tuple[DataFrame, int]:
     unless it was overfull and splits. One hash alone is never split.
     """
     total = texts.agg(F.sum("bytes")).first()[0] or 0
-    depth = max(0, math.ceil(math.log2(total / capacity))) if total > capacity else 0
+    depth = max(1, math.ceil(math.log2(max(1, total) / capacity)))
     slots = texts.sparkSession.range(1 << depth).select(F.col("id").alias("slot"), (F.col("id") + (1 << depth)).alias("bucket"))
     while depth < 63:
         held = texts.withColumn("slot", _slot(depth)).join(sent_if_small(slots, BROADCAST_SLOTS), "slot").groupBy("bucket").agg(
