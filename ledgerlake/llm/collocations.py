@@ -13,6 +13,7 @@ bit are counted needlessly, but none is missed, and every count is complete.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.text import combine, word_hashes
+from ledgerlake.llm.text import combine, slices, word_hashes
 from ledgerlake.operators.staging import materialize, sent_if_small
 
 #: No phrase runs across these characters.
@@ -38,14 +39,14 @@ FIRST_ROUND, WIDER = 4, 8
 BROADCAST_LANGS = 1_000_000
 _BITS = 27
 _BLOCK = 15
-_WINDOW = 8 << 20
+_WINDOW = 4 << 20
 _KIND = np.zeros(256, np.uint8)
 _KIND[[9, 32]] = 1
 _KIND[list(PIECE_ENDS)] = 2
 
 
 def _windows(texts: pa.Array) -> Iterator[np.ndarray]:
-    """The bytes of all texts in stretches of about 8 MB that end where a piece does."""
+    """The bytes of all texts in stretches of about 4 MB that end where a piece does."""
     joined = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), pa.scalar("\n", pa.large_string()))
     data = np.frombuffer(pc.ascii_lower(joined).buffers()[2] or b"", np.uint8)
     while len(data):
@@ -73,16 +74,36 @@ def _has(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bitmap[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def _phrases(data: np.ndarray, length: int, grows: tuple[Broadcast, Broadcast, bool] | None) -> tuple[pa.Array, np.ndarray]:
+@dataclass
+class Growth:
+    """Which phrases are worth counting, told by bitmaps of shorter ones.
+
+    All runs of ``size`` words within a phrase must be in ``within``. If the others are
+    given, its beginning must be in ``right`` or its ending in ``left``, either one
+    word shorter than the phrase.
+    """
+
+    size: int
+    within: Broadcast
+    right: Broadcast | None = None
+    left: Broadcast | None = None
+
+    def starts(self, hashes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+        """Those of ``starts`` where a phrase of ``length`` words is worth counting."""
+        for k in range(length - self.size + 1):
+            starts = starts[_has(self.within.value, combine(hashes, starts + k, tuple(range(self.size))))]
+        if self.right:
+            first, last = (combine(hashes, starts + k, tuple(range(length - 1))) for k in (0, 1))
+            starts = starts[_has(self.right.value, first) | _has(self.left.value, last)]
+        return starts
+
+
+def _phrases(data: np.ndarray, length: int, growth: Growth | None) -> tuple[pa.Array, np.ndarray]:
     """The different phrases of ``length`` words and their counts."""
     words, codes, pieces = _words(data)
     starts = np.flatnonzero(pieces[: max(0, len(codes) - length + 1)] == pieces[length - 1 :])
-    if grows:
-        right, left, both = grows
-        hashes = word_hashes(words)[0][codes]
-        first, last = (combine(hashes, starts + k, tuple(range(length - 1))) for k in (0, 1))
-        first, last = _has(right.value, first), _has(left.value, last)
-        starts = starts[first & last if both else first | last]
+    if growth:
+        starts = growth.starts(word_hashes(words)[0][codes], starts, length)
     different = np.zeros(len(starts), np.int64)
     for k in range(length):
         different, _ = pd.factorize(different * len(words) + codes[starts + k])
@@ -92,24 +113,23 @@ def _phrases(data: np.ndarray, length: int, grows: tuple[Broadcast, Broadcast, b
     return pc.binary_join_element_wise(*[words.take(pa.array(codes[at + k])) for k in range(length)], pa.scalar(" ", pa.large_string())), counts
 
 
-def count_phrases(docs: DataFrame, length: int, least: int, grows: tuple[Broadcast, Broadcast, bool] | None = None) -> DataFrame:
+def count_phrases(docs: DataFrame, length: int, least: int, growth: Growth | None = None) -> DataFrame:
     """Phrases of ``length`` words with at least ``least`` occurrences ``f`` in a language.
 
-    ``docs`` has ``lang`` and ``text``. With ``grows``, only those whose first words are
-    in its first bitmap or whose last words are in its second (both, if its third entry
-    says so). The empty phrase counts all words of a language, whatever their number.
+    ``docs`` has ``lang`` and ``text``. With ``growth``, only the phrases that it finds
+    worth counting. The empty phrase counts all words of a language, whatever their number.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs, texts = batch.columns
-            texts = texts.cast(pa.large_string())
             for lang in pc.unique(langs):
-                for data in _windows(texts.filter(pc.equal(langs, lang))):
-                    phrases, counts = _phrases(data, length, grows)
-                    if length == 1:
-                        phrases, counts = pa.concat_arrays([phrases, pa.array([""], pa.large_string())]), np.append(counts, counts.sum())
-                    yield pa.record_batch({"lang": pa.repeat(lang, len(counts)), "phrase": phrases.cast(pa.string()), "f": pa.array(counts)})
+                for _, some in slices(texts.filter(pc.equal(langs, lang)), _WINDOW):
+                    for data in _windows(some):
+                        phrases, counts = _phrases(data, length, growth)
+                        if length == 1:
+                            phrases, counts = pa.concat_arrays([phrases, pa.array([""], pa.large_string())]), np.append(counts, counts.sum())
+                        yield pa.record_batch({"lang": pa.repeat(lang, len(counts)), "phrase": phrases.cast(pa.string()), "f": pa.array(counts)})
 
     counted = docs.select("lang", "text").mapInArrow(count, "lang string, phrase string, f bigint")
     return counted.groupBy("lang", "phrase").agg(F.sum("f").alias("f")).where((F.col("f") >= least) | (F.col("phrase") == ""))
@@ -201,9 +221,9 @@ def collocations(docs: DataFrame, lang: str = "lang", text: str = "text", *, top
     words = materialize(count_phrases(docs, 1, least))
     totals = words.where("phrase = ''").select("lang", F.col("f").alias("n"))
     words = words.where("phrase <> ''")
-    frequent = _bitmap(words, 1)
-    pairs = count_phrases(docs, 2, least, (frequent, frequent, True)).withColumn("length", F.lit(2))
+    pairs = count_phrases(docs, 2, least, Growth(1, _bitmap(words, 1))).withColumn("length", F.lit(2))
     pairs = materialize(_with_scores(pairs, words))
+    frequent = _bitmap(pairs, 2)
     settled, wanted = [pairs.limit(0)], FIRST_ROUND * top
     while not (floors := sent_if_small(materialize(_floors(pairs, wanted)), BROADCAST_LANGS)).isEmpty():
         candidates = pairs.join(floors, "lang")
@@ -212,7 +232,7 @@ def collocations(docs: DataFrame, lang: str = "lang", text: str = "text", *, top
         left = _bitmap(candidates.where(_ratio("f", "f + r") >= F.col("floor")), 2)
         longer = []
         for length in range(3, LONGEST + 1):
-            longer.append(materialize(count_phrases(docs, length, least, (right, left, False)).withColumn("length", F.lit(length))))
+            longer.append(materialize(count_phrases(docs, length, least, Growth(2, frequent, right, left)).withColumn("length", F.lit(length))))
             if length < LONGEST:
                 right = left = _bitmap(longer[-1], length)
         grown = longer[0].unionByName(longer[1])

@@ -54,14 +54,14 @@ def _power_table(base: int, n: int) -> np.ndarray:
     return _powers[base][:n]
 
 
-def slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
-    """The column in runs of rows of about a megabyte, each with its first row; nulls read as empty."""
+def slices(texts: pa.Array, size: int = _SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
+    """The column in runs of rows of about ``size`` bytes, each with its first row; nulls read as empty."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
     start = 0
     while start < len(texts):
         before = ends[start - 1] if start else 0
-        stop = max(start + 1, int(np.searchsorted(ends, before + _SLICE_BYTES, "right")))
+        stop = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
         yield start, texts.slice(start, stop - start)
         start = stop
 
