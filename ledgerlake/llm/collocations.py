@@ -37,16 +37,16 @@ SCALE = 2_000_000
 FIRST_ROUND, WIDER = 4, 8
 #: Up to this many languages (some 100 MB) are sent to all tasks.
 BROADCAST_LANGS = 1_000_000
-_BITS = 27
+_BITS = 26
 _BLOCK = 15
-_WINDOW = 4 << 20
+_WINDOW = 2 << 20
 _KIND = np.zeros(256, np.uint8)
 _KIND[[9, 32]] = 1
 _KIND[list(PIECE_ENDS)] = 2
 
 
 def _windows(texts: pa.Array) -> Iterator[np.ndarray]:
-    """The bytes of all texts in stretches of about 4 MB that end where a piece does."""
+    """The bytes of all texts in stretches of about 2 MB that end where a piece does."""
     joined = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), pa.scalar("\n", pa.large_string()))
     data = np.frombuffer(pc.ascii_lower(joined).buffers()[2] or b"", np.uint8)
     while len(data):
