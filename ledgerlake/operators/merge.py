@@ -73,3 +73,22 @@ def read_current(spark: SparkSession, path: str, empty: DataFrame | None = None)
     """The newest committed version, or ``empty`` when nothing was written yet."""
     version = latest_version(spark, path)
     return read_version(spark, path, version) if version is not None else empty
+
+
+def changes_between(before: DataFrame, after: DataFrame, count: str = "copies_change") -> DataFrame:
+    """Each different row whose number of copies differs, with the copies added (or, negative, removed).
+
+    Nulls equal nulls. Both tables are counted in one grouping, so a row with very many
+    copies is reduced to one per task before it moves.
+    """
+    columns = before.columns
+    both = before.withColumn(count, F.lit(-1)).unionByName(after.select(*columns).withColumn(count, F.lit(1)))
+    return both.groupBy(*columns).agg(F.sum(count).cast("bigint").alias(count)).where(F.col(count) != 0)
+
+
+def apply_changes(before: DataFrame, changes: DataFrame, count: str = "copies_change") -> DataFrame:
+    """The table after ``changes``, copies included: the inverse of :func:`changes_between`."""
+    columns = before.columns
+    held = before.withColumn(count, F.lit(1).cast("bigint")).unionByName(changes)
+    copies = held.groupBy(*columns).agg(F.sum(count).alias("_copies")).where("_copies > 0")
+    return copies.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_copies")))).select(*columns)

@@ -86,19 +86,24 @@ def customer_groups(bridge: DataFrame, contacts: DataFrame, relations: DataFrame
     )
 
 
+def latest_values(fact_balance: DataFrame) -> DataFrame:
+    """One row per account with its newest valuation: ``valued_on`` and the day's greatest amounts."""
+    daily = fact_balance.filter(C.is_day_key("date_key")).groupBy("account_id", F.col("date_key").alias("valued_on")).agg(
+        F.max("securities_value").alias("securities_value"), F.max("cash_value").alias("cash_value")
+    )
+    newest = F.max_by(F.struct("valued_on", "securities_value", "cash_value"), "valued_on")
+    return daily.groupBy("account_id").agg(newest.alias("_newest")).select("account_id", "_newest.*")
+
+
 def group_holdings(groups: DataFrame, bridge: DataFrame, fact_balance: DataFrame) -> DataFrame:
     """Customers, accounts and latest balances of each of :func:`customer_groups`, every account counted once."""
     # All holders of an account are in one group, so any of them names it.
     accounts = bridge.groupBy("account_id").agg(F.min("customer_id").alias("customer_id")).join(groups, "customer_id")
-    latest = (
-        fact_balance.filter(C.is_day_key("date_key")).groupBy("account_id", "date_key")
-        .agg(F.max("securities_value").alias("_sec"), F.max("cash_value").alias("_cash"))
-        .groupBy("account_id").agg(F.max_by(F.struct("_sec", "_cash"), "date_key").alias("_latest"))
-    )
+    latest = latest_values(fact_balance)
     held = accounts.join(latest, "account_id", "left").groupBy("group_id").agg(
         F.count("*").alias("account_count"),
-        F.sum("_latest._sec").cast(C.MONEY_SUM).alias("securities_balance"),
-        F.sum("_latest._cash").cast(C.MONEY_SUM).alias("cash_balance"),
+        F.sum("securities_value").cast(C.MONEY_SUM).alias("securities_balance"),
+        F.sum("cash_value").cast(C.MONEY_SUM).alias("cash_balance"),
     )
     sizes = groups.groupBy("group_id").agg(F.count("*").alias("customer_count"))
     return sizes.join(held, "group_id").select(
