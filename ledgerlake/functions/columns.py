@@ -72,6 +72,14 @@ def day_number(c: str | Column) -> Column:
     return F.unix_date(real_day(c))
 
 
+def written_seconds(c: str | Column) -> Column:
+    """Seconds since 1970 of a ``yyyy-MM-dd HH:mm:ss`` text, every day 24 hours long; null if no such time exists."""
+    c = as_col(c)
+    clock = [F.substring(c, at, 2).try_cast("int") * unit for at, unit in ((12, 3600), (15, 60), (18, 1))]
+    written = c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z")
+    return F.when(written, F.unix_date(F.substring(c, 1, 10).try_cast("date")).cast("bigint") * 86400 + sum(clock[1:], clock[0]))
+
+
 def prefix_code(c: str | Column, n: int = 2) -> Column:
     """The first ``n`` characters, case kept (activity codes)."""
     return F.substring(as_col(c), 1, n)

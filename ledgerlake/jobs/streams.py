@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.plans import warehouse as W
 from ledgerlake.sources.lake import Lake
-from ledgerlake.streaming import flows
+from ledgerlake.streaming import activity, flows
 
 
 def _paths(lake: Lake, name: str) -> tuple[str, str]:
@@ -58,3 +58,17 @@ def stream_late_operation_quarantine(spark: SparkSession, root: str) -> DataFram
     lake = Lake(spark, root)
     out, ck = _paths(lake, "late_operations")
     return flows.late_operation_stream(spark, root, out, ck)
+
+
+def stream_contact_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Group each contact's interactions into sessions as they arrive, late ones included."""
+    lake = Lake(spark, root)
+    out, ck = _paths(lake, "contact_sessions")
+    return activity.contact_session_stream(spark, root, out, ck)
+
+
+def stream_silent_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Raise one alert when an account that had operations falls silent."""
+    lake = Lake(spark, root)
+    out, ck = _paths(lake, "silent_accounts")
+    return activity.silent_account_stream(spark, root, out, ck)

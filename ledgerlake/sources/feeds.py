@@ -49,6 +49,10 @@ FEED_SCHEMAS: dict[str, str] = {
         "account_code string, operation_code string, operation_name string, "
         "instrument_code string, quantity string, gross_amount string, effective_at string"
     ),
+    "operation_deliveries": (
+        "delivery_id bigint, delivered_on date, account_code string, operation_code string, "
+        "instrument_code string, quantity string, gross_amount string, effective_at string"
+    ),
     "instruments": (
         "instrument_code string, category string, instrument_name string, issuer string, "
         "issue_country string"
