@@ -66,7 +66,8 @@ class LanguageModel:
 def classify(text: str | None, packers: dict, margin: float) -> tuple[str, float, bool]:
     """The language, its score, and whether the runner-up is clearly larger."""
     body = plain(text)
-    if not body or not packers:
+    # Runs of word characters may be mere numerals such as ² and Ⅷ.
+    if not packers or not any(map(str.isalpha, body)):
         return UNKNOWN, 0.0, False
     pieces = [f" {body[i : i + _PIECE]} ".encode() for i in range(0, len(body), _PIECE)]
     sizes = {language: sum(len(p.compress(x)) for x in pieces) for language, p in packers.items()}
@@ -75,13 +76,19 @@ def classify(text: str | None, packers: dict, margin: float) -> tuple[str, float
     return best, score, not others or sizes[others[0]] - sizes[best] > margin * sizes[best]
 
 
+def _passage(text: str, characters: int) -> Column:
+    """``characters`` of a text from a place that its hash chooses; all of a shorter text."""
+    places = F.greatest(F.length(text) - characters + 1, F.lit(1))
+    return F.substring(text, (F.pmod(F.xxhash64(text), places) + 1).cast("int"), F.lit(characters))
+
+
 def fit_languages(
     documents: DataFrame, text: str = "text", lang: str = "lang", per_language: int = 200, characters: int = 1000
 ) -> LanguageModel:
     """Dictionaries from ``per_language`` documents of each language, ``characters`` of each; null languages are left out."""
     order = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
     known = documents.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).select(
-        F.col(lang).alias("lang"), F.substring(text, 1, characters).alias("text"), F.xxhash64(text).alias("draw")
+        F.col(lang).alias("lang"), _passage(text, characters).alias("text"), F.xxhash64(text).alias("draw")
     )
     chosen = materialize(known.withColumn("at", order).where(F.col("at") <= per_language))
     frequent = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()

@@ -30,7 +30,7 @@ _MARKED = r"\d{4}-\d\d-\d\d\b|\d\d?[./]\d\d?[./]\d{4}\b|(?:\d{1,3}\.){3}\d|\d{3}
 _CARDS = r"\d{13,19}\b|\d{4}(?:[ -]\d{4}){3}\b|\d{4}[ -]\d{6}[ -]\d{5}\b"
 #: What counts as a value of each kind, before its checks. Where several kinds begin, the first that passes counts.
 PATTERNS = {
-    "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
+    "email": r"(?<![\w.+-])[\w.+-]++@[\w-]+(?:\.[\w-]+)+",
     "secret": r"\bAKIA[0-9A-Z]{16}\b|(?<=password=)[^\s\"']+|(?<=token = \")[^\s\"]+",
     "date": r"\b\d{4}-\d\d-\d\d\b|\b\d\d?[./]\d\d?[./]\d{4}\b",
     "address": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)",
@@ -45,6 +45,8 @@ _FOUND = re.compile("|".join(PATTERNS.values()))
 _NEAR = re.compile(r"(?<!\S)(?:[^\s\d@=A]*+(?:A(?!KIA)[^\s\d@=A]*+)*+(?:[\d@=]|AKIA)\S*+(?:(?<==)\s\S++)?[ ()-]*+\s?)+")
 #: No card number spans more characters.
 _REACH = 40
+#: Longer values are permuted in parts of this many characters, as the numbers they stand for would be huge.
+_PART = 64
 _CLASSES = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
 
 
@@ -83,6 +85,8 @@ class Cipher:
 
     def characters(self, value: str, tweak: str) -> str:
         """Digits stay digits, letters keep their case, all else stays as it is."""
+        if len(value) > _PART:
+            return "".join(self.characters(value[k : k + _PART], f"{tweak} {k}") for k in range(0, len(value), _PART))
         places = [(i, next(a for a in _CLASSES if c in a)) for i, c in enumerate(value) if c.isascii() and c.isalnum()]
         number, size = 0, 1
         for i, alphabet in places:
@@ -148,7 +152,7 @@ def _email(value: str, cipher: Cipher) -> str | None:
 
 def _secret(value: str, cipher: Cipher) -> str | None:
     """A key's public prefix stays, and hexadecimal stays hexadecimal."""
-    if re.fullmatch(r"[0-9a-f]{8,}", value):
+    if re.fullmatch(rf"[0-9a-f]{{8,{_PART}}}", value):
         return f"{cipher.permute(int(value, 16), 16 ** len(value), 'secret'):0{len(value)}x}"
     kept = 4 * value.startswith("AKIA")
     return value[:kept] + cipher.characters(value[kept:], "secret")

@@ -15,8 +15,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: What separates words, as a regular expression.
+#: What separates words, and a word, as regular expressions.
 SPACES = r"[\x20\x09-\x0D]+"
+WORD = r"[^\x20\x09-\x0D]+"
 _SLICE_BYTES = 1 << 20
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
@@ -24,8 +25,7 @@ _MASK = (1 << 64) - 1
 
 def n_words(text: Column) -> Column:
     """How many words a text has; 0 for null."""
-    trimmed = F.regexp_replace(F.coalesce(text, F.lit("")), f"^{SPACES}|{SPACES}$", "")
-    return F.when(trimmed == "", 0).otherwise(F.size(F.split(trimmed, SPACES, -1))).cast("long")
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
 def mix(values: np.ndarray) -> np.ndarray:
