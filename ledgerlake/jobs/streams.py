@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.plans import warehouse as W
 from ledgerlake.sources.lake import Lake
-from ledgerlake.streaming import activity, flows
+from ledgerlake.streaming import activity, flows, outcomes
 
 
 def _paths(lake: Lake, name: str) -> tuple[str, str]:
@@ -72,3 +72,10 @@ def stream_silent_accounts(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
     out, ck = _paths(lake, "silent_accounts")
     return activity.silent_account_stream(spark, root, out, ck)
+
+
+def stream_contact_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Attach to each interaction the customer's first trade of the next 30 days, or none."""
+    lake = Lake(spark, root)
+    out, ck = _paths(lake, "contact_outcomes")
+    return outcomes.contact_outcome_stream(spark, root, lake.feed("contacts"), W.bridge_customer_account(lake.feed("party_accounts")), out, ck)

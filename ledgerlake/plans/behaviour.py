@@ -20,6 +20,15 @@ def _holders(bridge: DataFrame) -> DataFrame:
     return bridge.select("account_id", "customer_id").distinct()
 
 
+def trade_days(fact_transaction: DataFrame, bridge: DataFrame) -> DataFrame:
+    """The days (since 1970) on which each customer traded an instrument on any account."""
+    return (
+        fact_transaction.filter(F.col("instrument_id") != W.UNKNOWN_INSTRUMENT_ID)
+        .select("account_id", C.day_number("date_key").alias("day")).filter("day is not null").distinct()
+        .join(_holders(bridge), "account_id").select("customer_id", "day").distinct()
+    )
+
+
 def contact_to_trade(
     fact_interaction: DataFrame, fact_transaction: DataFrame, bridge: DataFrame, days: int = 30
 ) -> DataFrame:
@@ -33,11 +42,7 @@ def contact_to_trade(
         fact_interaction.select("customer_id", "activity_code", C.day_number("date_key").alias("day"))
         .filter("day is not null").groupBy("customer_id", "activity_code", "day").agg(F.count("*").alias("n"))
     )
-    traded = (
-        fact_transaction.filter(F.col("instrument_id") != W.UNKNOWN_INSTRUMENT_ID)
-        .select("account_id", C.day_number("date_key").alias("day")).filter("day is not null").distinct()
-        .join(_holders(bridge), "account_id").select("customer_id", "day").distinct()
-    )
+    traded = trade_days(fact_transaction, bridge)
     events = contacts.withColumn("trade", F.lit(None).cast("int")).unionByName(
         traded.withColumn("trade", F.col("day")), allowMissingColumns=True
     )
