@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from ledgerlake.jobs import report_year
 from ledgerlake.jobs.customers import record_from_feeds
 from ledgerlake.plans import loads as L
 from ledgerlake.plans import warehouse as W
+from ledgerlake.plans.inference import infer_types
 from ledgerlake.sources.documents import export_documents, read_documents
 from ledgerlake.sources.extracts import write_extract
 from ledgerlake.sources.feeds import CORE_BANKING_FEEDS, CRM_FEEDS, FEED_SCHEMAS
@@ -86,3 +89,10 @@ def upsert_customer_record(spark: SparkSession, root: str) -> DataFrame:
     if latest_version(spark, path) is None:
         L.upsert_record(spark, path, record_from_feeds(lake, year - 1))
     return L.upsert_record(spark, path, record_from_feeds(lake, year))
+
+
+def infer_feed_types(spark: SparkSession, root: str) -> DataFrame:
+    """The type of every text column of the landed feeds, with how many values don't fit."""
+    lake = Lake(spark, root)
+    texts = [name for name, schema in FEED_SCHEMAS.items() if " string" in schema]
+    return reduce(DataFrame.unionByName, [infer_types(lake.feed(name), name) for name in texts])
