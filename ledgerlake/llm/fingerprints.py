@@ -55,16 +55,39 @@ def fingerprint(name: str) -> Column:
     return F.concat(kind, F.array_join(F.transform(name, lambda h: F.lower(F.hex(h))), ","))
 
 
+def _comparable(own: str, other: str) -> Column:
+    """The hashes of ``own`` that a fingerprint like ``other`` would have kept too."""
+    return F.when(F.col(f"{own}_whole") & ~F.col(f"{other}_whole"), _sampled(F.col(own))).otherwise(F.col(own))
+
+
 def likeness(a: str, b: str) -> Column:
     """The estimated share of common shingles among all of both texts, 0 to 1; 1 for equal fingerprints."""
-    def comparable(own: str, other: str) -> Column:
-        return F.when(F.col(f"{own}_whole") & ~F.col(f"{other}_whole"), _sampled(F.col(own))).otherwise(F.col(own))
-
-    x, y = comparable(a, b), comparable(b, a)
+    x, y = _comparable(a, b), _comparable(b, a)
     common, union = F.size(F.array_intersect(x, y)), F.size(F.array_union(x, y))
     return F.when(F.col(a) == F.col(b), 1.0).otherwise(F.coalesce(F.try_divide(common, union), F.lit(0.0)))
 
 
+def containment(a: str, b: str) -> Column:
+    """The estimated share of ``a``'s shingles that ``b`` has too, 0 to 1, however unequal their lengths.
+
+    1 if ``a`` has no shingle; null if none of its few hashes is below the fraction that ``b`` keeps.
+    """
+    own = _comparable(a, b)
+    share = F.try_divide(F.size(F.array_intersect(own, _comparable(b, a))), F.size(own))
+    return F.when(F.size(a) == 0, 1.0).otherwise(share)
+
+
+def with_merged(df: DataFrame, a: str, b: str, out: str) -> DataFrame:
+    """Add ``out`` and ``out_whole``: the fingerprint of the shingles of ``a`` and ``b`` together.
+
+    It equals the fingerprint that one text with all these shingles would have.
+    """
+    both = F.array_union(a, b)
+    whole = F.col(f"{a}_whole") & F.col(f"{b}_whole") & (F.size(both) <= SHORT)
+    merged = F.array_sort(F.when(whole, both).otherwise(_sampled(both)))
+    return df.withColumns({out: merged, f"{out}_whole": whole})
+
+
 def with_successor(documents: DataFrame, id: str, columns: list[str], blocks: int) -> DataFrame:
     """Add ``next_<column>`` from the row with the next higher ``id``; after the last comes the first.
 
