@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import secrets
 import uuid
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,8 +47,17 @@ def fold(id: Column, folds: int) -> Column:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The session's secret key; without one, pseudonyms can be undone by whoever knows this library."""
-    return spark.conf.get(KEY_CONF, "not secret")
+    """The session's secret key.
+
+    Without that setting it is a random key that ends with this process: values
+    stay linked within and between its results, but nobody can restore them.
+    """
+    return spark.conf.get(KEY_CONF, None) or _passing_key()
+
+
+@cache
+def _passing_key() -> str:
+    return secrets.token_hex(32)
 
 
 def toxicity_model(spark: SparkSession, root: str):

@@ -1,10 +1,12 @@
 """Toxicity scores from a weighted finite-state grammar over clauses.
 
-A first transducer reads the words of a clause and writes one symbol for each:
-an insult, a threat, a target (the one spoken to or about), a negation, a verb of
-speech, or anything else. Patterns over those symbols then weigh each insult and
-threat by its surroundings: aimed at somebody it counts more, negated or reported
-it counts less. A document is scored by its matched clauses, not by single words.
+The lexicon reads the words of a clause and writes one symbol for each: an insult,
+a threat, a target (the one spoken to or about), a negation, a verb of speech, or
+anything else. Small weighted transducers over those symbols know one thing each:
+after a negation, or a verb of speech, an insult or threat counts less, near a
+target more. Composed, they are one machine that weighs a clause in a single pass;
+a second one reads it backwards for targets that follow. A document is scored by
+its matched clauses, not by single words.
 
 Threats, targets, negations and verbs of speech are short lists. Insults differ
 by language and fashion, so they are learned: word beginnings that labelled toxic
@@ -29,25 +31,66 @@ from ledgerlake.operators.staging import materialize
 
 THREATS = "kill hurt beat destroy burn shoot stab tuer frapper brûler töten schlagen verbrennen matar golpear quemar"
 TARGETS = "you your yourself u he she they them tu toi vous ton votre du dich dein ihr euch tú te usted ustedes vosotros"
-NEGATIONS = "not never isn aren wasn don nobody jamais nicht kein keine niemals nunca jamás"
+NEGATIONS = "not never isn't aren't wasn't don't nobody jamais nicht kein keine niemals nunca jamás"
 SPEECH = "said says called wrote quoted reported claimed disait appelait écrivait sagte nannte schrieb dijo llamó escribió"
 _SYMBOLS = {w: s for s, words in (("T", THREATS), ("Y", TARGETS), ("N", NEGATIONS), ("S", SPEECH)) for w in words.split()}
 
-#: What a clause's surroundings do to the weight of an insult or threat: the patterns
-#: see the symbols before and after it, and every one that fits multiplies the weight.
-GRAMMAR = (
-    (re.compile(r"N.{0,2}$"), re.compile(""), 0.4),  # "not an idiot"
-    (re.compile(r"S.{0,6}$"), re.compile(""), 0.5),  # "he said that the idiot"
-    (re.compile(r"Y.{0,3}$"), re.compile(""), 1.3),  # "you are an idiot"
-    (re.compile(""), re.compile(r"^.{0,2}Y"), 1.3),  # "idiot, you", "will hurt you"
-)
+
+@dataclass(frozen=True)
+class Transducer:
+    """Reads a symbol in a state; gives the next state, the symbol passed on and a factor. State 0 begins."""
+
+    steps: dict[tuple[int, str], tuple[int, str, float]]
+
+    def weights(self, symbols: str) -> list[float]:
+        """The factor given at each symbol."""
+        state, found = 0, []
+        for symbol in symbols:
+            state, _, factor = self.steps[state, symbol]
+            found.append(factor)
+        return found
+
+    def then(self, other: Transducer) -> Transducer:
+        """The composition: ``other`` reads what this one passes on, and their factors multiply."""
+        numbers, steps, open_pairs = {(0, 0): 0}, {}, [(0, 0)]
+        while open_pairs:
+            a, b = pair = open_pairs.pop()
+            for symbol in SYMBOLS:
+                next_a, passed, first = self.steps[a, symbol]
+                next_b, out, second = other.steps[b, passed]
+                if (next_a, next_b) not in numbers:
+                    numbers[next_a, next_b] = len(numbers)
+                    open_pairs.append((next_a, next_b))
+                steps[numbers[pair], symbol] = numbers[next_a, next_b], out, first * second
+        return Transducer(steps)
+
+
+def within(reach: int, cause: str, factor: float) -> Transducer:
+    """Insults and threats up to ``reach`` words after ``cause`` get ``factor``; the state is how far it still reaches."""
+    return Transducer({
+        (left, symbol): (reach if symbol == cause else max(left - 1, 0), symbol, factor if left and symbol in "IT" else 1.0)
+        for left in range(reach + 1)
+        for symbol in SYMBOLS
+    })
+
+
+#: Insult, threat, target, negation, verb of speech, anything else.
+SYMBOLS = "ITYNS."
+#: "not an idiot", "he said that the idiot", "you are an idiot".
+FORWARDS = within(3, "N", 0.4).then(within(7, "S", 0.5)).then(within(4, "Y", 1.3))
+#: "idiot, you", "will hurt you".
+BACKWARDS = within(3, "Y", 1.3)
 FEATURES = ("strongest", "total", "density", "matches", "distinct")
 
-_WORD = re.compile(r"[^\W\d_]+")
+_WORD = re.compile(r"[^\W\d_]+(?:'t\b)?")
 _CLAUSE_END = re.compile(r"[.!?;:\n]+")
 _STEM_LENGTHS = range(3, 11)
 
 
+def _folded(text: str | None) -> str:
+    return (text or "").lower().replace("’", "'")
+
+
 @dataclass
 class Lexicon:
     """Insults as word beginnings, with how many toxic and clean documents used each."""
@@ -82,7 +125,10 @@ def clause_score(words: list[str], lexicon: Lexicon, without: int | None = None)
     read = [lexicon.read(w) for w in words]
     symbols = "".join(s for s, _ in read)
     score, stems = 0.0, set()
-    for at, (symbol, stem) in enumerate(read):
+    if "I" not in symbols and not ("T" in symbols and "Y" in symbols):
+        return score, stems
+    factors = zip(FORWARDS.weights(symbols), reversed(BACKWARDS.weights(symbols[::-1])), strict=True)
+    for (symbol, stem), (before, after) in zip(read, factors, strict=True):
         if symbol == "I":
             weight = lexicon.weight(stem, without)
             stems |= {stem} if weight else set()
@@ -90,16 +136,13 @@ def clause_score(words: list[str], lexicon: Lexicon, without: int | None = None)
             weight = 1.0
         else:
             continue
-        for before, after, factor in GRAMMAR:
-            if before.search(symbols[max(0, at - 8) : at]) and after.search(symbols[at + 1 : at + 5]):
-                weight *= factor
-        score += weight
+        score += weight * before * after
     return score, stems
 
 
 def features(text: str | None, lexicon: Lexicon, without: int | None = None) -> list[float]:
     """The document's values for :data:`FEATURES`, all 0 for an empty text."""
-    text = (text or "").lower()
+    text = _folded(text)
     words = _WORD.findall(text)
     if all(lexicon.read(w)[0] not in "IT" for w in words):
         return [0.0] * len(FEATURES)
@@ -182,7 +225,7 @@ def _learn_insults(training: DataFrame, toxic: int, clean: int, most: int) -> Le
     def beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, label in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                words = set(_WORD.findall((text or "").lower()))
+                words = set(_WORD.findall(_folded(text)))
                 found = list({w[:n] for w in words for n in _STEM_LENGTHS if n <= len(w)})
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(found, pa.string()), pa.array([label] * len(found), pa.int32())], ["stem", "label"]
