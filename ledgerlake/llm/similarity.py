@@ -1,13 +1,14 @@
-"""Groups of near-identical documents: an exact Jaccard join of word shingles by signature trees.
+"""Groups of near-identical documents: a Jaccard join of word shingles by signature trees.
 
 Documents are compared by their sets of five-word shingles. Equal sets collapse
 into one class first, so thousands of exact copies cost one comparison.
 
 Comparing all classes with each other is out of the question, so each class
-enters a few blocks, named by the shingle that is smallest under one of
-``BLOCKS`` random orders. Two sets with a similarity of s agree on each name with
+enters a few blocks, named by the shingle that is smallest under one of several
+random orders. Two sets with a similarity of s agree on each name with
 probability s: at 0.8, they share fewer than three of sixteen names once in 75
-million pairs. So classes that share fewer with any others are done, and only
+million pairs, and lower similarities take more names to make a lost link as rare.
+So classes that share fewer with any others are done, and only
 blocks with several classes go on. Within a block, a signature tree finds the
 links: every node holds the union of its members' shingle bitmaps and the range
 of their sizes, and a walk over pairs of nodes drops a pair as soon as no members
@@ -17,39 +18,65 @@ A block keeps only the links that join its members together, never all pairs of
 a group, and connected components over those links give the groups.
 
 No block grows without bound. A class with enough names of its own stays out of
-blocks named by very common shingles (a licence line, say), and the blocks that
-remain large are split into tiles that still see every pair.
+blocks named by very common shingles (a licence line, say). The blocks that
+remain large are dealt into tiles, differently for each block, and every member is
+first compared within its own tile. As near copies share several blocks, this
+already joins nearly all of a large group. Only members that are still outside a
+block's largest component then go to its other tiles, so the rows sent grow with
+the size of a group, not with its square.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.text import mix, shingles, slices
 from ledgerlake.operators.components import connected_components
-from ledgerlake.operators.staging import materialize
-
-#: Names that each class takes, one under each random order of the shingles.
-BLOCKS = 16
-#: A class with this many names outside crowded blocks needs no crowded block.
-ENOUGH = 12
-#: Names that a class with all :data:`BLOCKS` of them must share with others to have a link.
-LEAST_SHARED = 3
+from ledgerlake.operators.staging import materialize, sent_if_small
+
 #: Classes in a tile of a crowded block, at most about twice as many.
 TILE = 1024
+#: A table of up to this many large blocks (some 40 MB) is sent to all tasks.
+BROADCAST_BLOCKS = 1_000_000
 
-_ORDERS = mix(np.arange(1, BLOCKS + 1, dtype=np.uint64))
 _LEAF, _FANOUT = 32, 4
 _LEAF_SHINGLES = 1 << 18  # very long documents get leaves of their own, so that a leaf's matrix stays small
 _SET_BYTES = 5  # of each 64-bit shingle hash, in a set that travels
 
 
+class _Names(NamedTuple):
+    """How many names each class takes, and what they tell about its links."""
+
+    taken: int
+    #: A class with this many names outside crowded blocks needs no crowded block.
+    enough: int
+    #: Names that a class with all its names must share with others to have a link.
+    shared: int
+
+
+def _names_for(percent: int) -> _Names:
+    """Enough names that a link of ``percent`` similarity is lost less than once in 60 million pairs.
+
+    16, 12 and 3 at 80 percent and more.
+    """
+    if not 0 < percent <= 100:
+        raise ValueError("percent must be from 1 to 100")
+    s = min(percent, 80) / 100
+    enough = math.ceil(math.log(4.2e-9) / math.log(1 - s))
+    taken, shared, lost = math.ceil(enough * 4 / 3), 0, 0.0
+    while (lost := lost + math.comb(taken, shared) * s**shared * (1 - s) ** (taken - shared)) < 1.6e-8:
+        shared += 1
+    return _Names(taken, enough, max(shared, 1))
+
+
 def near_duplicates(
     documents: DataFrame, id: str = "doc_id", text: str = "text", percent: int = 80, width: int = 5
 ) -> DataFrame:
@@ -61,9 +88,10 @@ def near_duplicates(
     blank texts have no shingle and stay alone. Rows that repeat an id count as
     one document; a row without an id is never linked and has a null component.
     """
+    names = _names_for(percent)
     sketches = materialize(
         documents.select(F.col(id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(
-            lambda batches: _sketches(batches, width),
+            lambda batches: _sketches(batches, width, names.taken),
             "doc_id long, n_shingles long, set_key binary, names array<long>",
         )
     )
@@ -72,22 +100,21 @@ def near_duplicates(
         .groupBy("set_key")
         .agg(F.min("doc_id").alias("class_id"), F.first("names").alias("names"))
     )
-    sets = (
-        documents.select(F.col(id).cast("long").alias("class_id"), F.col(text).alias("text"))
-        .join(_blocks(materialize(classes.select("class_id", "names"))), "class_id")
-        .mapInArrow(lambda batches: _members(batches, width), "block long, class_id long, blocks binary, shingles binary")
-    )
-    links = (
-        sets.repartition("block")
-        .sortWithinPartitions("block")
-        .mapInArrow(lambda batches: _links(batches, percent), "a long, b long")
-    )
+    texts = documents.select(F.col(id).cast("long").alias("class_id"), F.col(text).alias("text"))
+    blocks = materialize(_blocks(materialize(classes.select("class_id", "names")), names))
+    links = _compared(texts, _own_tiles(blocks), percent, width)
     # Copies of one set are linked by sharing a class; ids that repeat tie their classes together.
     same = sketches.join(classes.select("set_key", "class_id"), "set_key").select("doc_id", "class_id")
     same = same.where("doc_id <> class_id").distinct()
     components = connected_components(
         links.unionByName(same.select(F.col("doc_id").alias("a"), F.col("class_id").alias("b")))
     )
+    tiled = blocks.where(F.col("members") > 2 * TILE)
+    if not tiled.isEmpty():
+        components = materialize(components)
+        links = _compared(texts, _other_tiles(tiled, components), percent, width)
+        joined = components.where("id <> component").select(F.col("id").alias("a"), F.col("component").alias("b"))
+        components = connected_components(links.unionByName(joined))
     return (
         sketches.select("doc_id", "n_shingles")
         .join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left")
@@ -95,8 +122,20 @@ def near_duplicates(
     )
 
 
-def _sketches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _compared(texts: DataFrame, tiles: DataFrame, percent: int, width: int) -> DataFrame:
+    """The links ``a``, ``b`` among the classes of each tile."""
+    return (
+        texts.join(tiles.groupBy("class_id").agg(F.sort_array(F.collect_set("tile")).alias("blocks")), "class_id")
+        .mapInArrow(lambda batches: _members(batches, width), "block long, class_id long, blocks binary, shingles binary")
+        .repartition("block")
+        .sortWithinPartitions("block")
+        .mapInArrow(lambda batches: _links(batches, percent), "a long, b long")
+    )
+
+
+def _sketches(batches: Iterator[pa.RecordBatch], width: int, taken: int) -> Iterator[pa.RecordBatch]:
     """Set size, a 128-bit digest of the set, and its names, for each document."""
+    orders = mix(np.arange(1, taken + 1, dtype=np.uint64))
     for batch in batches:
         for first, texts in slices(batch.column(1)):
             hashes, at = shingles(texts, width)
@@ -105,7 +144,7 @@ def _sketches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
                 own = np.unique(hashes[at[k] : at[k + 1]])
                 sizes.append(len(own))
                 digests.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest())
-                names.append(_names(own))
+                names.append(_names(own, orders))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).slice(first, len(texts)),
@@ -117,45 +156,85 @@ def _sketches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Reco
             )
 
 
-def _names(shingle_set: np.ndarray) -> np.ndarray:
+def _names(shingle_set: np.ndarray, orders: np.ndarray) -> np.ndarray:
     """The distinct shingles that come first under each of the random orders; small sets give all they have."""
-    if len(shingle_set) > BLOCKS:
-        shuffled = (shingle_set[:, None] ^ _ORDERS) * np.uint64(0xD6E8FEB86659FD93)
+    if len(shingle_set) > len(orders):
+        shuffled = (shingle_set[:, None] ^ orders) * np.uint64(0xD6E8FEB86659FD93)
         shuffled ^= shuffled >> np.uint64(32)
         shuffled *= np.uint64(0xD6E8FEB86659FD93)
         shingle_set = np.unique(shingle_set[shuffled.argmin(axis=0)])
     return shingle_set.view(np.int64)
 
 
-def _blocks(classes: DataFrame) -> DataFrame:
-    """Per class the blocks it enters, as an array; classes that meet no other are left out."""
+def _blocks(classes: DataFrame, rule: _Names) -> DataFrame:
+    """The blocks ``name`` that each class enters, with their ``members``; classes that meet no other are left out."""
     names = classes.select("class_id", F.size("names").alias("taken"), F.explode("names").alias("name"))
     shared = names.groupBy("name").agg(F.count("*").alias("members")).where("members > 1")
     crowded = F.col("members") > TILE
-    met = (
+    return (
         names.join(shared, "name")
         .groupBy("class_id")
         .agg(
             F.collect_list(F.struct("name", "members")).alias("met"),
             F.max("taken").alias("taken"),
-            (F.max("taken") - F.sum(crowded.cast("int")) >= ENOUGH).alias("aloof"),
+            (F.max("taken") - F.sum(crowded.cast("int")) >= rule.enough).alias("aloof"),
         )
-        .where((F.col("taken") < BLOCKS) | (F.size("met") >= LEAST_SHARED))
+        .where((F.col("taken") < rule.taken) | (F.size("met") >= rule.shared))
         .select("class_id", "aloof", F.inline("met"))
         .where(~(crowded & F.col("aloof")))
+        .drop("aloof")
+    )
+
+
+def _part(members: Column) -> Column:
+    """Which part of its block a class is in; two blocks deal their members differently."""
+    return F.pmod(F.xxhash64("name", "class_id"), F.ceil(members / TILE))
+
+
+def _own_tiles(blocks: DataFrame) -> DataFrame:
+    """The ``tile`` of each class in each of its blocks: the whole block, or its part of a large one."""
+    tile = F.when(F.col("members") > 2 * TILE, F.xxhash64("name", _part(F.col("members")))).otherwise(F.col("name"))
+    return blocks.select("class_id", tile.alias("tile"))
+
+
+def _other_tiles(blocks: DataFrame, components: DataFrame) -> DataFrame:
+    """Tiles in which members outside a block's largest component meet all others of the block.
+
+    Members of that component are connected, so they need no further comparison
+    with each other. Each part of them meets each part of those outside, and the
+    parts outside meet one another.
+    """
+    held = materialize(
+        blocks.join(components.withColumnRenamed("id", "class_id"), "class_id", "left")
+        .withColumn("component", F.coalesce("component", "class_id"))
     )
-    # A crowded block is dealt into tiles, one for each two parts of it.
-    parts = F.ceil(F.col("members") / TILE).cast("int")
-    part = F.pmod(F.xxhash64("class_id"), parts).cast("int")
-    tile = F.when(parts < 3, F.array(F.col("name"))).otherwise(
-        F.transform(
-            F.array_remove(F.sequence(F.lit(0), parts - 1), part),
-            lambda other: F.xxhash64("name", F.least(part, other), F.greatest(part, other)),
+    largest = (
+        held.groupBy("name", "component").agg(F.count("*").alias("rows"))
+        .groupBy("name")
+        .agg(
+            F.max_by("component", F.struct("rows", "component")).alias("main"),
+            F.max("rows").alias("inside"), (F.sum("rows") - F.max("rows")).alias("outside"),
         )
+        .where("outside > 0")
     )
-    return met.select("class_id", F.explode(tile).alias("block")).groupBy("class_id").agg(
-        F.sort_array(F.collect_set("block")).alias("blocks")
+    largest = sent_if_small(materialize(largest), BROADCAST_BLOCKS)
+    inner, outer = F.ceil(F.col("inside") / TILE), F.ceil(F.col("outside") / TILE)
+    is_main = F.col("component") == F.col("main")
+    part = F.pmod(F.xxhash64("name", "class_id"), F.when(is_main, inner).otherwise(outer))
+
+    def up_to(parts: Column) -> Column:
+        return F.sequence(F.lit(0).cast("long"), parts - 1)
+
+    tiles = F.when(is_main, F.transform(up_to(outer), lambda other: F.xxhash64("name", part, other))).otherwise(
+        F.concat(
+            F.transform(up_to(inner), lambda other: F.xxhash64("name", other, part)),
+            F.transform(
+                F.array_remove(up_to(outer), part),
+                lambda other: F.xxhash64("name", F.lit("outside"), F.least(part, other), F.greatest(part, other)),
+            ),
+        )
     )
+    return held.join(largest, "name").select("class_id", F.explode(tiles).alias("tile"))
 
 
 def _members(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:

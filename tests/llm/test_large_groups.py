@@ -1,0 +1,52 @@
+"""Near-duplicate groups that fill many tiles."""
+
+import pytest
+
+from ledgerlake.llm import similarity
+from tests.llm.test_documents import DOCS, components, edited, prose, shingle_set
+
+
+@pytest.fixture
+def rows_sent(monkeypatch):
+    """Tiles of 8 classes, and the number of rows sent to tiles by each comparison."""
+    sent, compared = [], similarity._compared
+
+    def counted(texts, tiles, percent, width):
+        sent.append(tiles.count())
+        return compared(texts, tiles, percent, width)
+
+    monkeypatch.setattr(similarity, "TILE", 8)
+    monkeypatch.setattr(similarity, "_compared", counted)
+    return sent
+
+
+def test_large_groups_equal_brute_force(spark, rows_sent):
+    base = prose(300, 1)
+    half = " ".join(base.split()[:150])
+    texts = [edited(base, k % 3, k) for k in range(90)]
+    # These share half of their text with the group and with each other, but are no copies; a few have a copy of their own.
+    texts += [f"{half} {prose(150, 100 + k // 2 * 2)}{' end' * (k % 2)}" for k in range(40)]
+    sets = {k: shingle_set(t) for k, t in enumerate(texts)}
+    linked = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    got = similarity.near_duplicates(spark.createDataFrame([(k, t, "") for k, t in enumerate(texts)], DOCS))
+    want = components(sets, linked)
+    assert {r.doc_id: r.component_id for r in got.collect()} == want and len(set(want.values())) == 21
+    assert len(rows_sent) == 2 and rows_sent[1] > 0
+
+
+def test_rows_sent_grow_with_the_group(spark, rows_sent):
+    base, rates = prose(300, 1), []
+    for copies in (100, 400):
+        rows_sent.clear()
+        rows = [(k, edited(base, 2, k), "") for k in range(copies)]
+        got = similarity.near_duplicates(spark.createDataFrame(rows, DOCS))
+        assert {r.component_id for r in got.collect()} == {0}
+        rates.append(sum(rows_sent) / copies)
+    assert max(rates) <= 2 * 16 and rates[1] < 1.5 * rates[0]
+
+
+def test_names_follow_the_similarity():
+    assert similarity._names_for(80) == similarity._names_for(100) == (16, 12, 3)
+    assert similarity._names_for(50).taken > 30
+    with pytest.raises(ValueError):
+        similarity._names_for(0)
