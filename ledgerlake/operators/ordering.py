@@ -18,6 +18,8 @@ from ledgerlake.sources.lake import checkpoint_dir
 
 #: A table of groups up to this many rows (a few megabytes) is sent to all tasks.
 BROADCAST_GROUPS = 50_000
+#: Rows of a fixed layout's partition: some megabytes of features.
+ROWS_PER_PARTITION = 50_000
 
 
 def running_total(
@@ -91,11 +93,14 @@ def grouped_running_total(
     return ranked.join(starts, group).withColumn(out, F.col(out) - F.col("_start")).drop("_start")
 
 
-def in_fixed_layout(df: DataFrame, key: str, partitions: int = 32) -> DataFrame:
-    """The same rows in the same partitions and order on every cluster.
+def in_fixed_layout(df: DataFrame, key: str, rows: int = ROWS_PER_PARTITION) -> DataFrame:
+    """The same rows in the same partitions and order on every cluster, about ``rows`` in each.
 
     Estimators that sample rows or sum floats in partition order then fit the same
-    model whatever the session's partition settings. Raise ``partitions`` for
-    tables whose thirty-second part does not fit an executor.
+    model whatever the session's partition settings: the number of partitions
+    follows from the number of rows alone. A small table is fitted in few tasks, a
+    large one in as many as it fills.
     """
+    df = materialize(df)
+    partitions = -(-df.count() // rows) or 1
     return df.repartition(partitions, key).sortWithinPartitions(key, *[c for c in df.columns if c != key])
