@@ -13,7 +13,7 @@ import hashlib
 import math
 import re
 import string
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import pandas as pd
@@ -34,7 +34,7 @@ PATTERNS = {
     "secret": r"\bAKIA[0-9A-Z]{16}\b|(?<=password=)[^\s\"']+|(?<=token = \")[^\s\"]+",
     "date": r"\b\d{4}-\d\d-\d\d\b|\b\d\d?[./]\d\d?[./]\d{4}\b",
     "address": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)",
-    "phone": rf"(?<![\w+])\+\d[\d ()-]{{6}}(?:(?! (?:{_MARKED}|{_CARDS}))[\d ()-]){{0,14}}\d(?!\w)|(?<!\w)\(?\d{{3}}\)?[ -]\d{{3}}-\d{{4}}(?!\w)",
+    "phone": rf"(?<![\w+])\+1[ (-]{{1,3}}\d{{3}}[ )-]{{1,3}}\d{{3}}[ -]\d{{4}}(?!\w)|(?<![\w+])\+\d[\d ()-]{{6}}(?:(?! (?:{_MARKED}|{_CARDS}))[\d ()-]){{0,14}}\d(?!\w)|(?<!\w)\(?\d{{3}}\)?[ -]\d{{3}}-\d{{4}}(?!\w)",
     "social": r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])",
     "card": rf"(?<![\w-])\d(?:(?! (?:{_MARKED}))[ -]?\d){{12,18}}(?!\w)",
 }
@@ -43,8 +43,11 @@ _FOUND = re.compile("|".join(PATTERNS.values()))
 #: Every value lies within neighbouring words that hold a digit, ``@``, ``=`` or ``AKIA``, with the word after a closing ``=``
 #: and the blanks, brackets and hyphens of phone numbers; the rest is skipped quickly.
 _NEAR = re.compile(r"(?<!\S)(?:[^\s\d@=A]*+(?:A(?!KIA)[^\s\d@=A]*+)*+(?:[\d@=]|AKIA)\S*+(?:(?<==)\s\S++)?[ ()-]*+\s?)+")
-#: No card number spans more characters.
-_REACH = 40
+#: The end of a text that could go on as a card number.
+_SHORT_NUMBER = re.compile(r"(?<!\w)\d{1,18}\Z")
+_BEFORE_DIGIT = re.compile(r" ++(?=\d)")
+#: First digits of the card networks. They stay, so that a card is told from the numbers beside it as well afterwards.
+_NETWORKS = "3456"
 #: Longer values are permuted in parts of this many characters, as the numbers they stand for would be huge.
 _PART = 64
 _CLASSES = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
@@ -98,19 +101,42 @@ class Cipher:
         return "".join(out)
 
 
-def _check_digit(digits: str) -> str:
+def _check_digit(digits: list[int]) -> int:
     """The last digit of a card number whose others are ``digits``."""
-    total = sum(sum(divmod(int(d) * 2, 10)) if k % 2 == 0 else int(d) for k, d in enumerate(reversed(digits)))
-    return str(-total % 10)
+    return -sum(sum(divmod(d * 2, 10)) if k % 2 == 0 else d for k, d in enumerate(reversed(digits))) % 10
 
 
 def _card(value: str, cipher: Cipher) -> str | None:
-    digits = re.sub(r"\D", "", value)
-    if len(digits) < 13 or _check_digit(digits[:-1]) != digits[-1] or len(set(digits)) == 1:
+    """Another valid number with the same first digit.
+
+    From the 13th digit on, what counts is how far each digit is from the check digit of those before it.
+    No distance becomes or stops being zero, so a pseudonym has no valid shorter number in front either.
+    """
+    digits = [int(d) for d in re.findall(r"\d", value)]
+    if len(digits) < 13 or len(set(digits)) == 1 or digits[-1] != _check_digit(digits[:-1]):
         return None
-    hidden = cipher.characters(digits[:-1], "card")
-    fresh = iter(hidden + _check_digit(hidden))
-    return re.sub(r"\d", lambda _: next(fresh), value)
+    if str(digits[0]) not in _NETWORKS and not re.fullmatch(r"\d+|\d{4}(?:[ -]\d{4}){3}", value):
+        return None  # most likely a card with a short number before it
+    far = [(digits[k] - _check_digit(digits[:k])) % 10 for k in range(12, len(digits))]
+    number, size = int("".join(map(str, digits[1:12]))), 10**11
+    for distance in filter(None, far):
+        number, size = number * 9 + distance - 1, size * 9
+    tweak = f"card {digits[0]} {[k for k, distance in enumerate(far) if distance]}"
+    while True:
+        number = rest = cipher.permute(number, size, tweak)
+        fresh = []
+        for distance in reversed(far):
+            if distance:
+                rest, distance = divmod(rest, 9)
+                distance += 1
+            fresh.append(distance)
+        hidden = [digits[0], *map(int, f"{rest:011}")]
+        for distance in reversed(fresh):
+            hidden.append((_check_digit(hidden) + distance) % 10)
+        if len(set(hidden)) > 1:
+            break
+    following = iter(hidden)
+    return re.sub(r"\d", lambda d: chr(ord(d[0]) - int(d[0]) + next(following)), value)
 
 
 def _date(value: str, cipher: Cipher) -> str | None:
@@ -169,44 +195,65 @@ _REPLACE: dict[str, Callable[[str, Cipher], str | None]] = {
 }
 
 
-def _first_value(text: str, at: int, stop: int, cipher: Cipher) -> tuple[int, int, str, str] | None:
-    """Where the first valid value from ``at`` on begins and ends, its kind and its pseudonym.
+def _value_at(text: str, at: int, stop: int, cipher: Cipher, kinds: Iterable[str]) -> tuple[int, int, str, str] | None:
+    """Where the valid value that begins at ``at`` begins and ends, its kind and its pseudonym.
 
     A card number may end after any group of digits. The shortest valid one counts: it
     does not depend on the numbers after it, so a card has one pseudonym before any of them.
     """
+    for kind in kinds:
+        if found := _KINDS[kind].match(text, at, stop):
+            gaps = re.finditer("[ -]", found[0]) if kind == "card" else ()
+            for length in (*(gap.start() for gap in gaps), len(found[0])):
+                fresh = _REPLACE[kind](found[0][:length], cipher)
+                if fresh is not None:
+                    return at, at + length, kind, fresh
+    return None
+
+
+def _first_value(text: str, at: int, stop: int, cipher: Cipher) -> tuple[int, int, str, str] | None:
+    """The first valid value from ``at`` on.
+
+    A number and most of the card after it can look like a card by chance. If it has no network's
+    first digit and a card that has one begins within it and ends later, that card counts.
+    """
     while found := _FOUND.search(text, at, stop):
         at = found.start()
-        for kind, pattern in _KINDS.items():
-            if found := pattern.match(text, at, stop):
-                gaps = re.finditer("[ -]", found[0]) if kind == "card" else ()
-                for length in (*(gap.start() for gap in gaps), len(found[0])):
-                    fresh = _REPLACE[kind](found[0][:length], cipher)
-                    if fresh is not None:
-                        return at, at + length, kind, fresh
+        if value := _value_at(text, at, stop, cipher, _KINDS):
+            _, end, kind, _ = value
+            if kind == "card" and text[at] not in _NETWORKS:
+                for gap in re.finditer(f" (?=[{_NETWORKS}])", text[at:end]):
+                    later = _value_at(text, at + gap.end(), stop, cipher, ["card"])
+                    if later and later[1] > end:
+                        return later
+            return value
         at += 1
     return None
 
 
+def _apart(gap: str, reverse: bool) -> str:
+    """``gap``, which ends with blanks, with one more, or without it again."""
+    return gap[:-1] if reverse and gap.endswith("  ") else gap if reverse else gap + " "
+
+
 def replace_values(text: str, cipher: Cipher) -> str:
-    """``text`` with every valid value of :data:`PATTERNS` replaced."""
+    """``text`` with every valid value of :data:`PATTERNS` replaced.
+
+    A pseudonym could form a card number with the digits beside it, which would mislead :func:`restore`.
+    Where that can happen, one more blank keeps them apart; the pseudonym is the same everywhere.
+    """
     out, done = [], 0
     for near in _NEAR.finditer(text):
         at, stop = near.span()
         while value := _first_value(text, at, stop, cipher):
             start, end, kind, fresh = value
-            if kind == "card" or text[max(at, start - 2) : start - 1].isdigit():
-                # A pseudonym may form a card number with the digits around it, which would mislead restore().
-                first = max(at, start - _REACH)
-                before, after = text[max(0, first - 10) : start], text[end : min(stop, end + _REACH)]
-                begin = len(before)
-                while True:
-                    around = before + fresh + after
-                    again = _first_value(around, begin - (start - first), len(around), cipher)
-                    if again and again[:3] == (begin, begin + len(fresh), kind):
-                        break
-                    fresh = _REPLACE[kind](fresh, cipher)
-            out += text[done:start], fresh
+            gap, joins = text[at:start], kind in ("card", "email") and fresh[0].isdecimal()
+            if joins and gap.endswith(" ") and _SHORT_NUMBER.search(gap.rstrip(" ")[-20:]):
+                gap = _apart(gap, cipher.reverse)
+            out += text[done:at], gap, fresh
+            if kind == "card" and fresh[0] not in _NETWORKS and (blanks := _BEFORE_DIGIT.match(text, end, stop)):
+                out.append(_apart(blanks[0], cipher.reverse))
+                end = blanks.end()
             at = done = end
     return "".join([*out, text[done:]])
 
