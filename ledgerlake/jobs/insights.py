@@ -40,6 +40,12 @@ def contact_to_trade(spark: SparkSession, root: str) -> DataFrame:
     return B.contact_to_trade(interactions, _transactions(lake), _bridge(lake))
 
 
+def instruments_traded_together(spark: SparkSession, root: str) -> DataFrame:
+    """Instruments that the same customers trade, to explain recommendations and show concentrated risks."""
+    lake = Lake(spark, root)
+    return B.instruments_traded_together(_transactions(lake), _bridge(lake))
+
+
 def lapse_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Back-test the year before the report year, and publish the report year's forecast."""
     lake = Lake(spark, root)

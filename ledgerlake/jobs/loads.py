@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.jobs import report_year
 from ledgerlake.jobs.customers import record_from_feeds
+from ledgerlake.plans import erasure as E
 from ledgerlake.plans import loads as L
 from ledgerlake.plans import warehouse as W
 from ledgerlake.plans.inference import infer_types
@@ -58,6 +59,13 @@ def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
     return L.refresh_warehouse(Lake(spark, root), as_of_year=report_year(spark))
 
 
+def erase_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh the warehouse, which brings back everyone in the feeds, and remove former customers from it."""
+    refresh_warehouse(spark, root)
+    lake = Lake(spark, root)
+    return E.erase_customers(lake, E.former_customers(lake.feed("contacts")))
+
+
 def incremental_operation_load(spark: SparkSession, root: str) -> DataFrame:
     """Load the transaction fact one effective month at a time into a month-partitioned table."""
     lake = Lake(spark, root)

@@ -13,6 +13,8 @@ from ledgerlake.operators.ordering import in_fixed_layout
 from ledgerlake.operators.staging import materialize
 from ledgerlake.plans import warehouse as W
 
+#: Instruments of one customer that one task pairs with the customer's others.
+DEALT_INSTRUMENTS = 1000
 LAPSE_FEATURES = ["operations", "months", "last_day", "late_operations", "earlier_operations"]
 
 
@@ -126,6 +128,37 @@ def _with_chance(active: DataFrame, past: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
+def instruments_traded_together(fact_transaction: DataFrame, bridge: DataFrame, least: int = 10) -> DataFrame:
+    """Pairs of instruments that at least ``least`` customers trade both, and how far that exceeds chance.
+
+    ``lift`` is 1 where trading one says nothing about the other. Instruments with
+    fewer customers can't be in a pair and go first. The instruments of a
+    customer who trades very many are dealt out, so that no task pairs them all.
+    """
+    trades = fact_transaction.filter(F.col("instrument_id") != W.UNKNOWN_INSTRUMENT_ID)
+    traded = materialize(
+        trades.select("account_id", "instrument_id").distinct()
+        .join(_holders(bridge), "account_id").select("customer_id", "instrument_id").distinct()
+    )
+    customers = traded.select("customer_id").distinct().count()
+    reach = materialize(traded.groupBy("instrument_id").agg(F.count("*").alias("customers")).where(F.col("customers") >= least))
+    parts = F.ceil(F.count("*").over(Window.partitionBy("customer_id")) / DEALT_INSTRUMENTS).cast("int")
+    dealt = traded.join(reach, "instrument_id", "left_semi").withColumn("parts", parts)
+    first = dealt.select("customer_id", F.pmod(F.xxhash64("instrument_id"), "parts").cast("int").alias("part"), F.col("instrument_id").alias("instrument_a"))
+    second = dealt.select("customer_id", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("instrument_id").alias("instrument_b"))
+    pairs = (
+        first.join(second, ["customer_id", "part"]).where("instrument_a < instrument_b")
+        .groupBy("instrument_a", "instrument_b").agg(F.count("*").alias("customers_both")).where(F.col("customers_both") >= least)
+    )
+    for side in "ab":
+        pairs = pairs.join(reach.toDF(f"instrument_{side}", f"customers_{side}"), f"instrument_{side}")
+    chance = F.col("customers_a").cast("double") * F.col("customers_b")
+    return pairs.select(
+        "instrument_a", "instrument_b", "customers_a", "customers_b", "customers_both",
+        (F.col("customers_both").cast("double") * customers / chance).alias("lift"),
+    )
+
+
 # Equivalent SQL (DuckDB) over views named after the feeds; the tests compare the builder with it.
 
 _REAL_DAY_SQL = "CASE WHEN regexp_full_match(date_key, '[0-9]{8}') THEN try_strptime(date_key, '%Y%m%d')::DATE END"
@@ -150,3 +183,21 @@ SELECT activity_code, count(*) AS interaction_count, count(*) FILTER (WHERE befo
        count(wait) AS traded_after, avg(wait) AS avg_days_to_trade
 FROM seen GROUP BY activity_code"""
 )
+
+INSTRUMENTS_TRADED_TOGETHER_SQL = (
+    "WITH " + ",".join([W.BRIDGE_CTE_SQL, W.FACT_TRANSACTION_CTE_SQL]) + f""",
+traded AS (
+  SELECT DISTINCT b.customer_id, t.instrument_id FROM fact_transaction t JOIN bridge b USING (account_id)
+  WHERE t.instrument_id <> '{W.UNKNOWN_INSTRUMENT_ID}'
+), reach AS (
+  SELECT instrument_id, count(*) AS customers FROM traded GROUP BY instrument_id
+), pairs AS (
+  SELECT a.instrument_id AS instrument_a, b.instrument_id AS instrument_b, count(*) AS customers_both
+  FROM traded a JOIN traded b ON a.customer_id = b.customer_id AND a.instrument_id < b.instrument_id
+  GROUP BY ALL HAVING count(*) >= 10
+)
+SELECT instrument_a, instrument_b, a.customers AS customers_a, b.customers AS customers_b, customers_both,
+       customers_both::DOUBLE * (SELECT count(DISTINCT customer_id) FROM traded) / (a.customers::DOUBLE * b.customers) AS lift
+FROM pairs JOIN reach a ON a.instrument_id = instrument_a JOIN reach b ON b.instrument_id = instrument_b
+"""
+)
