@@ -112,3 +112,10 @@ def test_model_run_reads_the_published_tables(spark, sf0001):
     whole = (record.count(), record.select("customer_id").distinct().count())
     assert rows["churn_scores"] == rows["credit_scores"] == whole
     assert set(rows) == {"churn_scores", "credit_scores", "segments", "recommendations"}
+
+
+def test_counts_of_a_model_run_stay_readable_when_its_tables_are_replaced(spark, sf0001):
+    counts = models.refresh_models(spark, sf0001)
+    lake = Lake(spark, sf0001)
+    replaced = {name: lake.publish(name, lake.table(name).checkpoint()).count() for name in models.MODEL_OUTPUTS}
+    assert {r.table_name: r.row_count for r in counts.collect()} == replaced
