@@ -9,6 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Rows of one extract file, some tens of megabytes.
+FILE_ROWS = 250_000
+
 EXTRACT_OPTIONS = {
     "sep": ";",
     "header": "true",
@@ -47,7 +50,12 @@ def read_extract(spark: SparkSession, path: str, schema: str, multiline: bool =
 
 
 def write_extract(df: DataFrame, path: str, mode: str = "overwrite", single_file: bool = False) -> None:
-    """Write extract files in parallel; one file only on request (small outputs)."""
+    """Write extract files in parallel; one file only on request (small outputs).
+
+    Otherwise no file has more than ``FILE_ROWS`` rows: values may hold line breaks, so
+    each file is read back by one task.
+    """
     if single_file:
         df = df.coalesce(1)
-    df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
+    rows = 0 if single_file else FILE_ROWS
+    df.write.mode(mode).options(**WRITE_OPTIONS).option("maxRecordsPerFile", rows).csv(path)
