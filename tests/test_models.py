@@ -10,6 +10,7 @@ from ledgerlake.jobs.customers import customer_record_table
 from ledgerlake.plans import features as FE
 from ledgerlake.plans import models as M
 from ledgerlake.plans import segments as SG
+from ledgerlake.sources.lake import Lake
 
 
 @pytest.fixture(scope="module")
@@ -157,6 +158,17 @@ def test_recommendations(spark, sf001):
     assert set(zip(traded.customer_id, traded["rank"])) <= keys
 
 
+def test_recommendations_are_those_of_the_model(spark, sf001):
+    ids, fit, recs = jg._recommendations(Lake(spark, sf001))
+    customers = {r.user_index: r.customer_id for r in ids.select("user_index", "customer_id").distinct().collect()}
+    instruments = {r.item_index: r.instrument_id for r in ids.select("item_index", "instrument_id").distinct().collect()}
+    whole = {
+        (customers[user.user_index], rank, instruments[r.item_index], r.rating)
+        for user in fit.model.recommendForAllUsers(3).collect() for rank, r in enumerate(user.recommendations, 1)
+    }
+    assert {tuple(r) for r in recs.collect()} == whole
+
+
 def test_dense_ids_are_dense(spark, sf001):
     ids = jg.dense_rating_ids(spark, sf001)
     users = ids.select("customer_id", "user_index").distinct().toPandas()
